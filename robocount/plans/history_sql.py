@@ -6,7 +6,7 @@ report combines them) registered as views under their names.
 
 from robocount.plans.crawl_sql import RULES_CTE
 
-_STORED_COLUMNS = (
+STORED_COLUMNS = (
     "fetched_at, http_code, domain, user_agent, disallow_cnt, allow_cnt, run_date, "
     "file_name, record_index, target_uri, fetch_date"
 )
@@ -15,7 +15,7 @@ _OK_AGENTS = """ok_agents AS (
   SELECT DISTINCT * FROM stored_rules WHERE http_code = 200 AND user_agent IS NOT NULL
 )"""
 
-_TOTALS = """
+STATISTICS_TOTALS = """
   count(DISTINCT CASE WHEN http_code IS DISTINCT FROM 200 THEN file_name || '/' || record_index END) AS total_errors,
   count(DISTINCT CASE WHEN http_code = 200 THEN file_name || '/' || record_index END) AS total_ok,
   count(DISTINCT user_agent) AS total_distinct_ua,
@@ -25,7 +25,7 @@ _TOTALS = """
 STATISTICS_INPUT_SQL = "SELECT * FROM stored_rules WHERE length(file_name) > 0"
 
 STATISTICS_FROM_STORED_RULES_SQL = f"""
-SELECT fetch_date AS date, file_name, run_date, {_TOTALS}
+SELECT fetch_date AS date, file_name, run_date, {STATISTICS_TOTALS}
 FROM (SELECT DISTINCT * FROM stored_rules) GROUP BY fetch_date, file_name, run_date"""
 
 AGENT_SITE_COVERAGE_SQL = f"""WITH {_OK_AGENTS}
@@ -83,30 +83,12 @@ FROM stored_rules WHERE fetch_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-2
 
 FETCH_DATES_SQL = "SELECT DISTINCT fetched_at, CAST(fetched_at AS DATE) AS fetch_date FROM stored_rules"
 
-WRITE_RULES_SQL = f"SELECT {_STORED_COLUMNS} FROM stored_rules"
+WRITE_RULES_SQL = f"SELECT {STORED_COLUMNS} FROM stored_rules"
 
 COMPACT_RULES_SQL = WRITE_RULES_SQL
 
-READ_RULES_RANGE_SQL = f"""
-SELECT {_STORED_COLUMNS} FROM stored_rules WHERE fetch_date BETWEEN DATE '2024-03-05' AND DATE '2024-03-11'"""
-
 UNION_RULE_BATCHES_SQL = f"""WITH {RULES_CTE}
-SELECT {_STORED_COLUMNS} FROM stored_rules UNION ALL SELECT {_STORED_COLUMNS} FROM rules"""
-
-RERUN_WITH_OVERWRITE_SQL = f"""WITH {RULES_CTE},
-replaced AS (
-  SELECT DISTINCT file_name FROM warc_records WHERE file_name IN (SELECT file_name FROM stored_rules)
-)
-SELECT {_STORED_COLUMNS} FROM stored_rules WHERE file_name NOT IN (SELECT file_name FROM replaced)
-UNION ALL
-SELECT {_STORED_COLUMNS} FROM rules WHERE file_name IN (SELECT file_name FROM replaced)"""
-
-RECOMPUTE_AFFECTED_STATISTICS_SQL = f"""WITH {RULES_CTE},
-after AS (
-  SELECT DISTINCT * FROM stored_rules WHERE file_name NOT IN (SELECT file_name FROM warc_records)
-  UNION ALL SELECT {_STORED_COLUMNS} FROM rules
-)
-SELECT fetch_date AS date, {_TOTALS} FROM after GROUP BY fetch_date"""
+SELECT {STORED_COLUMNS} FROM stored_rules UNION ALL SELECT {STORED_COLUMNS} FROM rules"""
 
 QUERIES = {
     "statistics_input": STATISTICS_INPUT_SQL,
@@ -120,8 +102,5 @@ QUERIES = {
     "fetch_dates": FETCH_DATES_SQL,
     "write_rules": WRITE_RULES_SQL,
     "compact_rules": COMPACT_RULES_SQL,
-    "read_rules_range": READ_RULES_RANGE_SQL,
     "union_rule_batches": UNION_RULE_BATCHES_SQL,
-    "rerun_with_overwrite": RERUN_WITH_OVERWRITE_SQL,
-    "recompute_affected_statistics": RECOMPUTE_AFFECTED_STATISTICS_SQL,
 }
