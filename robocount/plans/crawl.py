@@ -31,7 +31,7 @@ EXAMPLE_RUN_DATE = "20240401"
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "warc_records")
+    return read_table(spark, root, "warc_records", spread=True)
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def validate_records(spark: SparkSession, root: str, out: str | None = None) ->
 
 def read_warc(spark: SparkSession, root: str) -> DataFrame:
     """Records of the landed archive files, damaged ones flagged."""
-    return scan_archives(read_table(spark, root, "warc_archives"))
+    return scan_archives(read_table(spark, root, "warc_archives", spread=True))
 
 
 def warc_header_lookup(spark: SparkSession, root: str, name: str = "WARC-Target-URI") -> DataFrame:

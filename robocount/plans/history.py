@@ -104,5 +104,5 @@ def compact_rules(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def union_rule_batches(spark: SparkSession, root: str, run_date: str = EXAMPLE_RUN_DATE) -> DataFrame:
     """Stored rows followed by a new batch from the framed records, by column name."""
-    batch = extract_rules(read_table(spark, root, "warc_records"), run_date)
+    batch = extract_rules(read_table(spark, root, "warc_records", spread=True), run_date)
     return union_rules(_stored(spark, root), batch)

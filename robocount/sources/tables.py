@@ -12,6 +12,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the job's tables with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+def spread_partitions(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer splits than the cluster has cores.
+
+    A table stored as one large row group, or a handful of archives packed
+    into one split, scans as a single task, and the body parsing that follows
+    would run on one core. Such an input is dealt round-robin over the cores.
+    An input with at least as many splits as cores (any large input) is
+    returned unchanged, so nothing is shuffled at scale. ``scan`` must be a
+    plain scan (no shuffle upstream); counting its splits plans but runs no job.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the job's tables with its declared schema.
+
+    ``spread=True`` applies :func:`spread_partitions`, for tables whose rows
+    carry heavy per-row work such as robots.txt bodies.
+    """
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_partitions(table) if spread else table
