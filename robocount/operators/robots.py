@@ -114,7 +114,7 @@ def rule_counts(responses: DataFrame) -> DataFrame:
 
     ``responses`` has the columns of :func:`~robocount.operators.records.typed_responses`;
     copies of a response may be present and count once. The counting runs
-    inside each row; the only shuffle is on the record identity, after the
+    inside each row; the only shuffle is on the response and agent, after the
     body has been reduced to per-block counts.
     """
     error_block = F.array(
@@ -135,15 +135,24 @@ def rule_counts(responses: DataFrame) -> DataFrame:
     exploded = parsed.select(*RESPONSE_COLUMNS, F.explode(blocks).alias("b")).select(
         *RESPONSE_COLUMNS, "b.*"
     )
-    return (
-        exploded.repartition(*RID)
-        # Copies of a response give identical block rows; dropping identical
-        # rows keeps one copy's blocks and stays a keys-only hash aggregate.
-        .dropDuplicates()
-        .groupBy(*RESPONSE_COLUMNS, "user_agent")
-        .agg(F.sum("disallow_cnt").alias("disallow_cnt"), F.sum("allow_cnt").alias("allow_cnt"))
-        .select(*RULE_COUNT_COLUMNS)
+    # Copies of a response give identical block rows. Collecting the set of
+    # blocks per (response, agent) drops them in the map-side partial
+    # aggregate, so even a record copied millions of times sends only a few
+    # rows per map task through the one shuffle.
+    per_agent = exploded.groupBy(*RESPONSE_COLUMNS, "user_agent").agg(
+        F.collect_set(F.struct("block", "disallow_cnt", "allow_cnt")).alias("_blocks")
     )
+    return per_agent.select(
+        *RESPONSE_COLUMNS,
+        "user_agent",
+        _sum_field("_blocks", "disallow_cnt").alias("disallow_cnt"),
+        _sum_field("_blocks", "allow_cnt").alias("allow_cnt"),
+    )
+
+
+def _sum_field(blocks: str, field: str) -> Column:
+    """Sum of one count over distinct blocks; null for a response's error block."""
+    return F.aggregate(F.col(blocks), F.lit(0).cast("bigint"), lambda total, b: total + b[field])
 
 
 # Line-level operators. Each takes the output of the one before it.
@@ -229,11 +238,14 @@ def rule_counts_by_window(responses: DataFrame, sticky: bool = False) -> DataFra
     once seen in a response, counts again on every later directive, as the
     original code did (the worked example's second agent gets 3 disallows).
     """
-    unique = responses.dropDuplicates(RID)
     directives = F.coalesce(_directive_array(_ok_text()), F.array())
-    rows = unique.select(
-        *RESPONSE_COLUMNS, F.posexplode_outer(directives).alias("pos", "d")
-    ).select(*RESPONSE_COLUMNS, "pos", F.col("d.key").alias("key"), F.col("d.value").alias("value"))
+    rows = (
+        responses.select(*RESPONSE_COLUMNS, F.posexplode_outer(directives).alias("pos", "d"))
+        .select(*RESPONSE_COLUMNS, "pos", F.col("d.key").alias("key"), F.col("d.value").alias("value"))
+        # Copies of a response explode to identical directive rows. Dropping
+        # them here combines map-side, and no payload is ever shuffled.
+        .dropDuplicates()
+    )
     w = _running_window()
     agent = F.last(F.when(F.col("key") == USER_AGENT_KEY, F.col("value")), ignorenulls=True).over(w)
     if sticky:
