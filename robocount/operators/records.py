@@ -51,6 +51,11 @@ def project_responses(records: DataFrame) -> DataFrame:
     return typed_responses(records).dropDuplicates(RID)
 
 
+# Repeated copies of one record are reported in chunks of this many rows, so
+# no single row or task expands all copies of a heavily repeated record.
+DUPLICATE_CHUNK = 4096
+
+
 def validate_records(records: DataFrame) -> DataFrame:
     """Response records that cannot be counted cleanly, with the reason.
 
@@ -58,6 +63,12 @@ def validate_records(records: DataFrame) -> DataFrame:
     gives a row for the first failed check of ``bad_date`` (unreadable
     ``warc_date``), ``no_status`` (no status line) and ``no_uri`` (no host).
     Records that pass give no row.
+
+    Copies are counted with a map-side-combined aggregate. The ``duplicate``
+    rows are then rebuilt in two steps: one row per chunk of at most
+    :data:`DUPLICATE_CHUNK` copies, dealt round-robin over the tasks, then each
+    chunk expanded where it landed, so a record repeated a billion times is
+    reported by many tasks in bounded memory.
     """
     copies = (
         filter_responses(records)
@@ -74,13 +85,28 @@ def validate_records(records: DataFrame) -> DataFrame:
         .when(http_status("http_head").isNull(), F.lit("no_status"))
         .when(target_domain("target_uri").isNull(), F.lit("no_uri"))
     )
-    occurrence = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("occurrence")
-    return (
-        copies.select(*RID, "warc_date", "target_uri", "http_head", occurrence)
-        .withColumn(
-            "reason",
-            F.when(F.col("occurrence") > 1, F.lit("duplicate")).otherwise(first_reason),
+    failing = copies.select(*RID, first_reason.alias("reason"), "warc_date", "target_uri").where(
+        F.col("reason").isNotNull()
+    )
+    extra = F.col("copies") - 1
+    chunk = F.lit(DUPLICATE_CHUNK)
+    chunks = (
+        copies.where(extra > 0)
+        .select(
+            *RID,
+            "warc_date",
+            "target_uri",
+            extra.alias("extra"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / chunk))).alias("chunk"),
         )
-        .where(F.col("reason").isNotNull())
-        .select(*RID, "reason", "warc_date", "target_uri")
+        .repartition(records.sparkSession.sparkContext.defaultParallelism)
     )
+    size = F.least(chunk.cast("bigint"), F.col("extra") - F.col("chunk") * chunk)
+    duplicates = chunks.select(
+        *RID,
+        F.lit("duplicate").alias("reason"),
+        "warc_date",
+        "target_uri",
+        F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_n"),
+    ).drop("_n")
+    return failing.unionByName(duplicates)
