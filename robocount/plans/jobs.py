@@ -14,14 +14,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from robocount.functions import resolve_run_date
 from robocount.operators.archives import next_archives, pending_archives
 from robocount.operators.records import typed_responses
 from robocount.operators.robots import rule_counts, to_rules
 from robocount.operators.stats import daily_statistics, stored_statistics
-from pyspark.sql.types import DateType
-
 from robocount.schemas import DAILY_STATISTICS, STATISTICS_COLUMNS, with_fields
 from robocount.session import scratch_dir
 from robocount.sinks.store import write_rules, write_statistics
@@ -61,6 +60,7 @@ def extract_rules(records: DataFrame, run_date: str) -> DataFrame:
 
 
 def _with_names(archives: DataFrame, names: DataFrame, count: int) -> DataFrame:
+    """Rows of ``archives`` named in ``names``; the names are broadcast when few."""
     if count <= BROADCAST_MANIFEST:
         names = F.broadcast(names)
     return archives.join(names, "file_name", "left_semi")
@@ -107,7 +107,7 @@ def run_archives(
     write_rules(extract_rules(records, run_date), rules_path(out), replace_archives=names, spark=spark)
 
     written = read_rules(spark, rules_path(out)).where(F.col("run_date") == run_date)
-    written = written.join(F.broadcast(names) if count <= BROADCAST_MANIFEST else names, "file_name", "left_semi")
+    written = _with_names(written, names, count)
     stats = stored_statistics(written)
     empty = names.join(stats.select("file_name").distinct(), "file_name", "left_anti").select(
         F.lit(None).cast("date").alias("date"),
@@ -173,9 +173,10 @@ def rerun_with_overwrite(
     location = scratch_dir(spark, "rerun")
     files.select("file_name").distinct().write.parquet(location)
     names = spark.read.parquet(location)
-    chosen = records.join(F.broadcast(names), "file_name", "left_semi")
+    count = names.count()
+    chosen = _with_names(records, names, count)
     write_rules(extract_rules(chosen, run_date), rules_path(out), replace_archives=names, spark=spark)
-    written = read_rules(spark, rules_path(out)).join(F.broadcast(names), "file_name", "left_semi")
+    written = _with_names(read_rules(spark, rules_path(out)), names, count)
     write_statistics(stored_statistics(written.where(F.col("run_date") == run_date)), statistics_path(out))
     return read_rules(spark, rules_path(out))
 

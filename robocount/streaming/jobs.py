@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
+from robocount.operators.archives import BROADCAST_LEDGER_NAMES
 from robocount.operators.records import typed_responses
 from robocount.operators.robots import rule_counts
 from robocount.operators.stats import daily_statistics
@@ -141,7 +142,10 @@ def start_listing_new_archives(
     """
     keys = listing.where((F.length("path") > 0) & F.col("path").endswith(".warc.gz"))
     rows = keys.select("path", F.substring_index("path", "/", -1).alias("file_name"), F.col("size_bytes").alias("length"))
-    fresh = rows.join(F.broadcast(processed.select("file_name").distinct()), "file_name", "left_anti")
+    done = processed.select("file_name").distinct()
+    if done.count() <= BROADCAST_LEDGER_NAMES:
+        done = F.broadcast(done)
+    fresh = rows.join(done, "file_name", "left_anti")
     emitted = fresh.dropDuplicates(["path"]).select("path", "file_name", "length")
     writer = (
         emitted.writeStream.format("parquet")
