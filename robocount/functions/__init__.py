@@ -22,7 +22,9 @@ from robocount.functions.columns import (
     http_status,
     is_ok,
     resolve_run_date,
+    rule_flags,
     run_date_label,
+    split_directive,
     strip_line,
     target_domain,
     warc_header,
@@ -50,7 +52,9 @@ __all__ = [
     "http_status",
     "is_ok",
     "resolve_run_date",
+    "rule_flags",
     "run_date_label",
+    "split_directive",
     "strip_line",
     "target_domain",
     "warc_header",

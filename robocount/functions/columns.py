@@ -70,6 +70,11 @@ def directive_value(line) -> Column:
     return strip_line(F.split_part(_col(line), F.lit(":"), F.lit(2)))
 
 
+def split_directive(line) -> Column:
+    """Key and value of a candidate line, as a ``struct<key, value>``."""
+    return F.struct(directive_key(line).alias("key"), directive_value(line).alias("value"))
+
+
 def allow_flag(key) -> Column:
     """1 for an ``Allow`` directive, whatever its path; else 0."""
     return F.when(_col(key) == ALLOW_KEY, F.lit(1)).otherwise(F.lit(0))
@@ -80,6 +85,11 @@ def disallow_flag(key) -> Column:
     return F.when(_col(key) == DISALLOW_KEY, F.lit(1)).otherwise(F.lit(0))
 
 
+def rule_flags(key) -> Column:
+    """``struct<is_disallow, is_allow>``: 1 for a rule of that kind, whatever its path."""
+    return F.struct(disallow_flag(key).alias("is_disallow"), allow_flag(key).alias("is_allow"))
+
+
 def archive_name(path) -> Column:
     """Last '/'-separated segment of a key or URL; empty for a folder key."""
     return F.substring_index(_col(path), "/", -1)

@@ -43,6 +43,8 @@ from robocount.functions import (
     disallow_flag,
     fetch_date,
     is_ok,
+    rule_flags,
+    split_directive,
     strip_line,
 )
 from robocount.schemas import PUBLIC_RULE_COLUMNS, RULES_COLUMNS
@@ -64,10 +66,7 @@ def _directive_array(text: Column) -> Column:
     """Directives of a decoded body as an array of (key, value) structs."""
     stripped = F.transform(_body_lines(text), strip_line)
     candidates = F.filter(stripped, lambda line: line.contains(":"))
-    pairs = F.transform(
-        candidates,
-        lambda line: F.struct(directive_key(line).alias("key"), directive_value(line).alias("value")),
-    )
+    pairs = F.transform(candidates, split_directive)
     return F.filter(pairs, lambda d: d["key"].isin(*DIRECTIVE_KEYS))
 
 
@@ -198,8 +197,8 @@ def directive_flags(directives: DataFrame) -> DataFrame:
         *RID,
         "pos",
         "key",
-        allow_flag("key").alias("is_allow"),
-        disallow_flag("key").alias("is_disallow"),
+        rule_flags("key")["is_allow"].alias("is_allow"),
+        rule_flags("key")["is_disallow"].alias("is_disallow"),
     )
 
 

@@ -26,18 +26,34 @@ def _response_count(condition: Column) -> Column:
     return F.count_distinct(F.when(condition, F.col("file_name")), F.col("record_index"))
 
 
-def statistics_totals() -> list[Column]:
-    """The five aggregate Columns over rule rows, in their stored order."""
-    ok = is_ok("http_code")
+def total_errors() -> Column:
+    """Distinct responses that are not 200 (null status and redirects included)."""
+    return _response_count(~is_ok("http_code")).alias("total_errors")
+
+
+def total_ok() -> Column:
+    """Distinct responses with status 200."""
+    return _response_count(is_ok("http_code")).alias("total_ok")
+
+
+def total_distinct_ua() -> Column:
+    """Exact, case-sensitive distinct agents; null is not counted, '' is."""
+    return F.count_distinct("user_agent").alias("total_distinct_ua")
+
+
+def rule_totals() -> list[Column]:
+    """``total_allows`` and ``total_disallows``: sums, 0 when nothing to sum."""
     return [
-        _response_count(~ok).alias("total_errors"),
-        _response_count(ok).alias("total_ok"),
-        F.count_distinct("user_agent").alias("total_distinct_ua"),
         F.coalesce(F.sum("allow_cnt"), F.lit(0)).cast("bigint").alias("total_allows"),
         F.coalesce(F.sum("disallow_cnt"), F.lit(0)).cast("bigint").alias("total_disallows"),
     ]
 
 
+def statistics_totals() -> list[Column]:
+    """The five aggregate Columns over rule rows, in their stored order."""
+    return [total_errors(), total_ok(), total_distinct_ua(), *rule_totals()]
+
+
 def statistics_input(rules: DataFrame) -> DataFrame:
     """Rule rows that name a source archive; statistics never lack a file."""
     return rules.where(F.length("file_name") > 0)
