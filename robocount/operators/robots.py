@@ -20,8 +20,8 @@ shuffled: only the small per-agent rows are exchanged, once, on the record
 identity. :func:`rule_counts_by_window` explodes the directives and
 attributes agents with a window, which is also what the standalone
 line-level operators expose; it gives the same rows and serves as the
-check of the first plan, and with ``sticky=True`` it reproduces the counts
-of the original code.
+check of the first plan. Both take ``sticky=True`` to reproduce the counts
+of the original code, where a rule kind once seen keeps counting.
 """
 
 from __future__ import annotations
@@ -70,13 +70,17 @@ def _directive_array(text: Column) -> Column:
     return F.filter(pairs, lambda d: d["key"].isin(*DIRECTIVE_KEYS))
 
 
-def _agent_blocks(directives: Column) -> Column:
+def _agent_blocks(directives: Column, sticky: bool = False) -> Column:
     """Per-agent blocks of one response's directives, in a linear pass.
 
     Each directive becomes a token: ``|<index>`` for a User-agent, ``D`` or
     ``A`` for a rule. Splitting the joined tokens on ``|`` gives one block
     per User-agent line (the first block holds rules before any agent), and
     counting letters gives the block's rules.
+
+    With ``sticky`` a block counts, for each rule kind, its directives at or
+    after the response's first rule of that kind (User-agent lines
+    included): the span of the block from that first position on.
     """
     tokens = F.transform(
         directives,
@@ -93,24 +97,40 @@ def _agent_blocks(directives: Column) -> Column:
         )
         disallows = F.length(text) - F.length(F.replace(text, F.lit("D"), F.lit("")))
         allows = F.length(text) - F.length(F.replace(text, F.lit("A"), F.lit("")))
-        return F.struct(
-            j.alias("block"),
-            agent.alias("user_agent"),
-            disallows.cast("bigint").alias("disallow_cnt"),
-            allows.cast("bigint").alias("allow_cnt"),
-        )
-
+        fields = [j.alias("block"), agent.alias("user_agent")]
+        if sticky:
+            # Block j > 0 spans its User-agent line and the rules after it;
+            # block 0 spans the rules before any agent.
+            start = F.when(j > 0, agent_index.cast("int")).otherwise(F.lit(0))
+            end = start + disallows + allows - F.when(j > 0, F.lit(0)).otherwise(F.lit(1))
+            fields.append(_from_first(start, end, first_disallow).cast("bigint").alias("disallow_cnt"))
+            fields.append(_from_first(start, end, first_allow).cast("bigint").alias("allow_cnt"))
+        else:
+            fields.append(disallows.cast("bigint").alias("disallow_cnt"))
+            fields.append(allows.cast("bigint").alias("allow_cnt"))
+        fields.append((disallows + allows).alias("rules"))
+        return F.struct(*fields)
+
+    keys = F.transform(directives, lambda d: d["key"])
+    first_disallow = F.array_position(keys, DISALLOW_KEY)
+    first_allow = F.array_position(keys, ALLOW_KEY)
     counted = F.transform(blocks, block)
     no_directive = F.size(directives) == 0
-    return F.filter(
-        counted,
-        lambda b: (b["block"] > 0) | (b["disallow_cnt"] + b["allow_cnt"] > 0) | no_directive,
-    )
+    kept = F.filter(counted, lambda b: (b["block"] > 0) | (b["rules"] > 0) | no_directive)
+    return F.transform(kept, lambda b: b.dropFields("rules"))
 
 
-def rule_counts(responses: DataFrame) -> DataFrame:
+def _from_first(start: Column, end: Column, first: Column) -> Column:
+    """Positions in ``[start, end]`` at or after 1-based ``first`` (0: none)."""
+    return F.when(first > 0, F.greatest(F.lit(0), end - F.greatest(start, first - 1) + 1)).otherwise(F.lit(0))
+
+
+def rule_counts(responses: DataFrame, sticky: bool = False) -> DataFrame:
     """Count ``Allow`` and ``Disallow`` lines per response and agent.
 
+    ``sticky=True`` gives the counts of the original code, where a rule kind
+    once seen counts again on every later directive of the response.
+
     ``responses`` has the columns of :func:`~robocount.operators.records.typed_responses`;
     copies of a response may be present and count once. The counting runs
     inside each row; the only shuffle is on the response and agent, after the
@@ -130,7 +150,7 @@ def rule_counts(responses: DataFrame) -> DataFrame:
         *RESPONSE_COLUMNS,
         F.coalesce(_directive_array(_ok_text()), F.array()).alias("_directives"),
     )
-    blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"))).otherwise(error_block)
+    blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"), sticky)).otherwise(error_block)
     exploded = parsed.select(*RESPONSE_COLUMNS, F.explode(blocks).alias("b")).select(
         *RESPONSE_COLUMNS, "b.*"
     )

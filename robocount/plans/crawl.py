@@ -140,7 +140,7 @@ def rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_counts_sticky(spark: SparkSession, root: str) -> DataFrame:
     """The counts as first coded (sticky rule flags)."""
-    return robots.rule_counts_by_window(records.typed_responses(_records(spark, root)), sticky=True)
+    return robots.rule_counts(records.typed_responses(_records(spark, root)), sticky=True)
 
 
 def stamp_lineage(spark: SparkSession, root: str, run_date: str = EXAMPLE_RUN_DATE) -> DataFrame:

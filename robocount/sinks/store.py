@@ -143,7 +143,9 @@ def compact_rules(spark: SparkSession, path: str, max_files: int = 1) -> int:
     rows = spark.read.schema(RULES).option("basePath", root).parquet(*locations)
     (
         rows.select(*RULES_COLUMNS)
-        .repartition(*RULE_PARTITIONS)
+        # As in write_rules: adaptive execution may split a hot partition
+        # over tasks (a few large files) instead of one task writing it all.
+        .hint("rebalance", *RULE_PARTITIONS)
         .sortWithinPartitions(*RULE_PARTITIONS, "record_index")
         .write.mode("errorifexists")
         .option("compression", "gzip")

@@ -54,10 +54,10 @@ def _responses(spark, status="200 OK"):
     return records.typed_responses(spark.createDataFrame(rows, WARC_RECORDS))
 
 
+@pytest.mark.parametrize("plan", [robots.rule_counts, robots.rule_counts_by_window])
 @pytest.mark.parametrize("sticky", [False, True])
-def test_template_counts(spark, sticky):
-    responses = _responses(spark)
-    counted = robots.rule_counts_by_window(responses, sticky=True) if sticky else robots.rule_counts(responses)
+def test_template_counts(spark, plan, sticky):
+    counted = plan(_responses(spark), sticky=sticky)
     got = {(r.record_index, r.user_agent): (r.disallow_cnt, r.allow_cnt) for r in counted.collect()}
     assert got == {key: pair[1 if sticky else 0] for key, pair in EXPECTED.items()}
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import collections
 
+import pytest
+
 from robocount.operators import records, robots
 from robocount.schemas import WARC_RECORDS
 
@@ -103,8 +105,9 @@ def test_sticky_counts_never_below_plain(spark):
         assert sticky[key].allow_cnt >= row.allow_cnt
 
 
-def test_window_plan_equals_array_plan(spark):
+@pytest.mark.parametrize("sticky", [False, True])
+def test_window_plan_equals_array_plan(spark, sticky):
     frame = records.typed_responses(_records(spark, BODIES))
-    left = robots.rule_counts(frame)
-    right = robots.rule_counts_by_window(frame)
+    left = robots.rule_counts(frame, sticky=sticky)
+    right = robots.rule_counts_by_window(frame, sticky=sticky)
     assert sorted(map(tuple, left.collect()), key=repr) == sorted(map(tuple, right.collect()), key=repr)
