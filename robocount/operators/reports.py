@@ -105,6 +105,31 @@ def _successful_responses(stored: DataFrame) -> DataFrame:
     return stored.dropDuplicates().where((F.col("http_code") == 200) & F.col("fetched_at").isNotNull())
 
 
+def wildcard_only_sites(stored: DataFrame) -> DataFrame:
+    """Per fetch date, how sites address crawlers in their successful fetches.
+
+    ``sites`` counts distinct sites with a 200 fetch that day;
+    ``wildcard_only`` those whose rules name the ``*`` agent and no other,
+    ``naming_specific`` those naming at least one agent other than ``*``, and
+    ``naming_none`` those naming no agent at all (empty or agent-less files).
+    Each site is first reduced to two flags with a map-side-combined
+    aggregate, so a hot site costs no more than any other.
+    """
+    ok = stored.where(is_ok("http_code") & F.col("fetch_date").isNotNull())
+    agent = F.col("user_agent")
+    per_site = ok.groupBy("fetch_date", "domain").agg(
+        F.coalesce(F.max(agent == "*"), F.lit(False)).alias("wildcard"),
+        F.coalesce(F.max(agent.isNotNull() & (agent != "*")), F.lit(False)).alias("specific"),
+    )
+    wildcard, specific = F.col("wildcard"), F.col("specific")
+    return per_site.groupBy("fetch_date").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.count_if(wildcard & ~specific).alias("wildcard_only"),
+        F.count_if(specific).alias("naming_specific"),
+        F.count_if(~wildcard & ~specific).alias("naming_none"),
+    )
+
+
 def latest_rules_per_domain(stored: DataFrame) -> DataFrame:
     """The rule rows of each site's most recent successful fetch.
 

@@ -47,6 +47,11 @@ def daily_agent_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_agent_trend(_stored(spark, root))
 
 
+def wildcard_only_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, sites addressing only ``*``, naming specific agents, or none."""
+    return reports.wildcard_only_sites(_stored(spark, root))
+
+
 def top_named_agents(spark: SparkSession, root: str) -> DataFrame:
     """Each day's ten agents named by the most sites."""
     return reports.top_named_agents(_stored(spark, root))

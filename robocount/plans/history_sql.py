@@ -90,12 +90,27 @@ COMPACT_RULES_SQL = WRITE_RULES_SQL
 UNION_RULE_BATCHES_SQL = f"""WITH {RULES_CTE}
 SELECT {STORED_COLUMNS} FROM stored_rules UNION ALL SELECT {STORED_COLUMNS} FROM rules"""
 
+WILDCARD_ONLY_SITES_SQL = """
+WITH per_site AS (
+  SELECT fetch_date, domain,
+    coalesce(bool_or(user_agent = '*'), false) AS wildcard,
+    coalesce(bool_or(user_agent IS NOT NULL AND user_agent <> '*'), false) AS specific
+  FROM stored_rules WHERE http_code = 200 AND fetch_date IS NOT NULL
+  GROUP BY fetch_date, domain
+)
+SELECT fetch_date, count(*) AS sites,
+  count(*) FILTER (WHERE wildcard AND NOT specific) AS wildcard_only,
+  count(*) FILTER (WHERE specific) AS naming_specific,
+  count(*) FILTER (WHERE NOT wildcard AND NOT specific) AS naming_none
+FROM per_site GROUP BY fetch_date"""
+
 QUERIES = {
     "statistics_input": STATISTICS_INPUT_SQL,
     "statistics_from_stored_rules": STATISTICS_FROM_STORED_RULES_SQL,
     "agent_site_coverage": AGENT_SITE_COVERAGE_SQL,
     "daily_agent_trend": DAILY_AGENT_TREND_SQL,
     "top_named_agents": TOP_NAMED_AGENTS_SQL,
+    "wildcard_only_sites": WILDCARD_ONLY_SITES_SQL,
     "latest_rules_per_domain": LATEST_RULES_PER_DOMAIN_SQL,
     "domain_rule_changes": DOMAIN_RULE_CHANGES_SQL,
     "distinct_agents_over_range": DISTINCT_AGENTS_OVER_RANGE_SQL,
