@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.llm import secrets, url_filter
+from robocount.llm import mixing, near_vectors, quality, secrets, top_inner_products, url_filter
 from robocount.llm.tables import load
 
 
@@ -14,11 +14,16 @@ def joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["past"])), ",")
 
 
+def of_kind(spans: str, kind: str) -> Column:
+    """How many of a column's spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts per kind, a digest of the base kinds, and all spans."""
     base = ("assign", "access", "hex")
     found = secrets.scan_secrets(load(spark, root, "documents"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+    counts = [of_kind("secrets", kind).alias(f"n_{kind}") for kind in base]
     of_base = F.filter("secrets", lambda s: s["kind"].isin(*base))
     return found.select(
         "doc_id", *counts, F.sha2(joined_spans(of_base), 256).alias("base_sha256"), joined_spans(F.col("secrets")).alias("spans")
@@ -38,3 +43,44 @@ SITE_RULES = [
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page's URL, by the site rules or else by the language models."""
     return url_filter.judge_urls(load(spark, root, "pages"), SITE_RULES)
+
+
+#: Words are runs of anything but space, tab, LF, VT, FF and CR.
+WORD = r"[^\x20\x09-\x0D]++"
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2, 3 in turn."""
+    documents = load(spark, root, "documents").select("doc_id", "source", "text")
+    sized = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    planned = mixing.plan_mix(sized, weights=(1, 2, 3), most=3)
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    embeddings = load(spark, root, "embeddings")
+    return top_inner_products.top_inner_products(embeddings, F.col("id") % 20 == 0, best=20)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest neighbours found of every hundredth embedding among all others."""
+    return near_vectors.near_vectors(load(spark, root, "embeddings"), F.col("id") % 100 == 0, best=10)
+
+
+#: A document counts as good from this score on.
+GOOD = 0.7
+
+
+def held_out(key: Column) -> Column:
+    """Whether a document's label is kept for measuring: one in four by the CRC-32 of its id's digits."""
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def scored_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, learnt from the labels that are not held out."""
+    documents = load(spark, root, "documents").select("doc_id", "text", "n_chars")
+    model = quality.train_quality(documents, load(spark, root, "labels"), ~held_out(F.col("doc_id")))
+    score = F.col("quality_score")
+    predicted = (score >= GOOD).cast("int").alias("predicted")
+    return quality.score_quality(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), predicted)

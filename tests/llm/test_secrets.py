@@ -29,7 +29,7 @@ def plain(text):
 def test_base_kinds_match_a_plain_scan():
     pick = random.Random(3)
     parts = ["password", "PassWd", "token", "API_KEY", "apikey", "secret", "=", ": ", '"', " ", "AKIA", "AKIAQQ", "x" * 12,
-             "0123456789abcdef", "ABCDEFGHIJKLMNOP", "é", "İ", "ſecret", "-", "\n", "deadbeef", "K"]
+             "0123456789abcdef", "ABCDEFGHIJKLMNOP", "é", "İ", "ſecret", "-", "\n", "deadbeef", "K"]
     for _ in range(3000):
         text = "".join(pick.choices(parts, k=pick.randint(0, 14)))
         assert secrets.find_secrets(text) == plain(text), text
@@ -61,7 +61,7 @@ def test_checksums_decide():
 def test_odd_rows(spark):
     long = "word " * 60_000 + "token=abcdefghijkl"
     rows = [Row(doc_id=1, text=None, secrets="x", key=1), Row(doc_id=None, text="", secrets=None, key=2),
-            Row(doc_id=2, text=long, secrets="", key=None), Row(doc_id=2, text=long, secrets="", key=None)]
+            Row(doc_id=2, text=long, secrets="", key=None), Row(doc_id=2, text=long, secrets="", key=None)]
     found = secrets.scan_secrets(spark.createDataFrame(rows))
     assert found.columns == ["doc_id", "secrets"]
     got = {(r.doc_id, tuple(tuple(s) for s in r.secrets)) for r in found.collect()}

@@ -22,7 +22,7 @@ def test_hosts_rules_and_odd_rows(spark):
     assert got == {
         (0, "a.shop.org", "/Xy", "org/"): 1, (1, "a.shop.org", "/xy", "shop.org/x"): 2, (2, "", "", None): 1, (3, "", "", None): 1,
         (4, "", "", None): 1, (5, "eshop.org", "", None): 1, (6, "org", "/", "org/"): 1, (7, "c.com", "", None): 1,
-    }
+    }
     assert {r.verdict for r in out.collect()} <= {"allow", "block"}
     assert url_filter.judge_urls(spark.createDataFrame(rows).limit(0), RULES).count() == 0
 
