@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.llm import mixing, near_vectors, quality, secrets, top_inner_products, url_filter
+from robocount.llm import mixing, near_vectors, personal_data, quality, secrets, top_inner_products, url_filter
 from robocount.llm.tables import load
 
 
@@ -84,3 +84,13 @@ def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     score = F.col("quality_score")
     predicted = (score >= GOOD).cast("int").alias("predicted")
     return quality.score_quality(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), predicted)
+
+
+def found_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per strict kind, a digest of those kinds, and all spans."""
+    found = personal_data.find_personal_data(load(spark, root, "documents"))
+    strict = F.filter("personal", lambda s: s["kind"] != personal_data.SELECTED)
+    counts = [of_kind("personal", kind).alias(f"n_{kind}") for kind in personal_data.STRICT]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined_spans(strict), 256).alias("base_sha256"), joined_spans(F.col("personal")).alias("spans")
+    )
