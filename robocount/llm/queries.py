@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.llm import mixing, near_vectors, personal_data, quality, secrets, top_inner_products, url_filter
+from robocount.llm import mixing, near_copies, near_vectors, personal_data, quality, secrets, top_inner_products, url_filter
 from robocount.llm.tables import load
 
 
@@ -94,3 +94,8 @@ def found_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined_spans(strict), 256).alias("base_sha256"), joined_spans(F.col("personal")).alias("spans")
     )
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near copies: five-word shingles, similarity of 0.75 or more."""
+    return near_copies.near_copies(load(spark, root, "documents"))
