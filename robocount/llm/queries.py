@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.llm import mixing, near_copies, near_vectors, personal_data, quality, secrets, top_inner_products, url_filter
+from robocount.llm import mixing, near_copies, near_vectors, personal_data, quality, repeated_lines, secrets, top_inner_products, url_filter
 from robocount.llm.tables import load
 
 
@@ -99,3 +99,9 @@ def found_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of near copies: five-word shingles, similarity of 0.75 or more."""
     return near_copies.near_copies(load(spark, root, "documents"))
+
+
+def deleted_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and the spans deleted."""
+    documents = load(spark, root, "documents").select("doc_id", "text")
+    return repeated_lines.delete_repeated_lines(documents)

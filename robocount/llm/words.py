@@ -48,6 +48,7 @@ _CODES = np.random.default_rng(BYTE_SEED).integers(1, 1 << 63, 256, dtype=np.uin
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
 _INVERSE = pow(BYTE_STEP, -1, 1 << 64)
+_WORD_INVERSE = pow(WORD_STEP, -1, 1 << 64)
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +74,11 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tupl
 
     `fold` lower-cases A-Z first.
     """
+    return find_words(data, offsets, fold)[:2]
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `hash_words`, and the byte at which each word starts, counted from offsets[0]."""
     first, last = int(offsets[0]), int(offsets[-1])
     part, bounds = data[first:last], offsets - first
     inside = ~_SPACE[part]
@@ -88,7 +94,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tupl
     sums = np.zeros(len(part) + 1, np.uint64)
     np.cumsum((_FOLDED if fold else _CODES)[part] * _powers(BYTE_STEP, len(part)), out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(part))[starts])
-    return words, np.searchsorted(starts, bounds)
+    return words, np.searchsorted(starts, bounds), starts
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of values, from `starts` to before `ends`."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(WORD_STEP, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_WORD_INVERSE, len(values) + 1)[starts])
 
 
 def shingle_sets(words: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
