@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.llm import mixing, near_copies, near_vectors, personal_data, quality, repeated_lines, secrets, top_inner_products, url_filter
+from robocount.llm import (
+    mixing,
+    near_copies,
+    near_vectors,
+    packing,
+    personal_data,
+    quality,
+    repeated_lines,
+    secrets,
+    top_inner_products,
+    url_filter,
+)
 from robocount.llm.tables import load
 
 
@@ -105,3 +116,8 @@ def deleted_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, and the spans deleted."""
     documents = load(spark, root, "documents").select("doc_id", "text")
     return repeated_lines.delete_repeated_lines(documents)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of up to 1,024 words."""
+    return packing.pack_documents(load(spark, root, "documents"), capacity=1024)
