@@ -13,6 +13,7 @@ are compared, so a large family of near copies is not compared pair by pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,15 @@ from robocount.llm.words import hash_words, mix, pieces, shingle_sets, text_buff
 #: Common shingles known to every task at most, and how often one has to occur in a block to be counted.
 COMMON, SEEN = 400_000, 3
 #: Shingles that a task holds before it passes on what it found.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 #: Required matches beyond the first, as shares of the set's size, from which each text takes the cheapest.
 LENGTHS = (0.0, 1 / 32, 1 / 16, 1 / 8)
 #: Cost of verifying a pair, in postings, and partners expected by a shingle that isn't common.
 PAIR_COST, PARTNERS = 50.0, 0.05
-#: Sets of one group in a verifying task, about.
-GROUP_SETS = 6000
+#: Classes with partners in one group of a verifying task, about; and partner lists that a task adds up.
+GROUP_SETS, GROUP_LISTS = 6000, 2000
+#: The last eight bits of a class's number tell its size: the logarithm in steps of 1 / SIZE_STEPS.
+SIZE_STEPS = 15
 #: Needed texts up to this number are found by a broadcast of their keys, more by a shuffle.
 BROADCAST_KEYS = 500_000
 
@@ -47,8 +50,14 @@ def _sets(batch: pa.RecordBatch, words: int, column: int = 1) -> Iterator[tuple[
 
 
 def _class_of(shingles: np.ndarray) -> int:
-    """A number for a set, the same for equal sets."""
-    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+    """A number for a set, the same for equal sets; its last eight bits tell the size."""
+    number = int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+    return number & ~255 | min(255, int(math.log(len(shingles)) * SIZE_STEPS))
+
+
+def _reach(percent: int) -> int:
+    """How far the size bits of two classes that link can lie apart."""
+    return int(math.log(100 / percent) * SIZE_STEPS) + 1
 
 
 def _rows(**columns) -> pa.RecordBatch:
@@ -177,7 +186,7 @@ def _shared(postings: DataFrame) -> DataFrame:
         order = np.argsort(shingle, kind="stable")
         again = shingle[order[1:]] == shingle[order[:-1]]
         order = order[np.concatenate([again, [False]]) | np.concatenate([[False], again])]
-        order = order[np.lexsort((classes[order], shingle[order]))]
+        order = order[np.lexsort((classes[order], classes[order] & 255, shingle[order]))]  # like sizes side by side
         shingle, classes, needs = shingle[order], classes[order], needs[order]
         new = np.ones(len(order), bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (classes[1:] != classes[:-1])
@@ -193,8 +202,8 @@ def _shared(postings: DataFrame) -> DataFrame:
     return dealt.mapInArrow(gather, "shingle long, class long, need int, next_class long, next_need int")
 
 
-def _partners(shared: DataFrame, roots: DataFrame, groups: int) -> DataFrame:
-    """(group, class, partners): classes of other components that share enough shingles, as packed numbers.
+def _partners(shared: DataFrame, roots: DataFrame, classes: int, percent: int) -> DataFrame:
+    """(class, partners): classes of other components, of like size, that share enough shingles.
 
     A shingle whose classes are all in one component is left out before any pair is formed.
     """
@@ -208,11 +217,11 @@ def _partners(shared: DataFrame, roots: DataFrame, groups: int) -> DataFrame:
         if table is None or not table.num_rows:
             return
         shingle, classes, needs, roots = (table[c].to_numpy() for c in ("shingle", "class", "need", "root"))
-        order = np.lexsort((classes, shingle))
+        order = np.lexsort((classes & 255, shingle))
         shingle, classes, needs, roots = shingle[order], classes[order], needs[order], roots[order]
         found, count, row, apart = [], 0, np.arange(len(shingle)), 1
         while len(row := row[row + apart < len(shingle)]):
-            row = row[shingle[row] == shingle[row + apart]]
+            row = row[(shingle[row] == shingle[row + apart]) & ((classes[row + apart] & 255) - (classes[row] & 255) <= reach)]
             differ = row[roots[row] != roots[row + apart]]
             found.append((differ, differ + apart))
             count, apart = count + len(differ), apart + 1
@@ -222,9 +231,10 @@ def _partners(shared: DataFrame, roots: DataFrame, groups: int) -> DataFrame:
         if count:
             yield _merged(found, classes, needs)
 
+    reach = _reach(percent)
     columns = ("shingle", "class", "need", "root")
     found = lists.select(*columns).mapInArrow(pair, "class long, partners array<long>, needs array<int>, times array<int>")
-    group = F.pmod("class", F.lit(groups)).cast("int")
+    group = F.pmod(F.shiftright("class", 8), F.lit(max(1, -(-classes // GROUP_LISTS)))).cast("int")
 
     def total(table: pa.Table) -> pa.Table:
         one, other = _unpacked(table, "partners")
@@ -263,7 +273,7 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, nee
     """One row a class: its partners, the matches each pair needs, and how many it has here."""
     one, other = (np.concatenate([f[i] for f in found]) for i in (0, 1))
     need = np.minimum(needs[one], needs[other])
-    one, other = classes[one], classes[other]
+    one, other = np.sort([classes[one], classes[other]], axis=0)
     order = np.lexsort((other, one))
     one, other, need = one[order], other[order], need[order]
     start = _changes(one, other)
@@ -271,17 +281,22 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, nee
     return _packed(one[start], partners=other[start], needs=need[start], times=times)
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, percent: int, groups: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root) links among the classes of `pairs` (class, packed partners) that are similar enough.
 
     Classes are dealt into groups, and a task compares two groups: a set travels once to each group
     it has partners in, not once for each pair.
     """
+    pairs = saved(pairs, "partners")
+    groups = max(1, -(-pairs.count() // GROUP_SETS))
+
+    def group(names: np.ndarray) -> np.ndarray:
+        return (names >> 8) % groups
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = _unpacked(pa.Table.from_batches([batch]), "partners")
-            cell = one % groups * groups + other % groups
+            cell = group(one) * groups + group(other)
             order = np.lexsort((one, cell))
             cell, one, other = cell[order], one[order], other[order]
             start = _changes(cell, one)
@@ -292,7 +307,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             one, other = _unpacked(table, "partners")
-            cell = one % groups * groups + other % groups
+            cell = group(one) * groups + group(other)
             both = np.unique(np.stack([np.tile(cell, 2), np.concatenate([one, other])]), axis=1)
             yield _rows(cell=both[0], **{"class": both[1]})
 
@@ -359,16 +374,16 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, key: st
     found = saved(_classes(rows, words), "classes")
     classes = found.where("size > 0 and key is not null").groupBy("class").agg(F.min("key").alias("key"))
     classes = saved(classes, "class-keys")
-    groups = max(1, -(-classes.count() // (4 * GROUP_SETS)))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = saved(_shared(_postings(rows, words, percent, _common(found), parts)), "shared-shingles")
 
     least = F.least("need", "next_need").alias("least")
-    chain = shared.where("next_class is not null").groupBy("class", "next_class", least).count().where("count >= least")
+    alike = (F.col("next_class").bitwiseAND(255) - F.col("class").bitwiseAND(255)) <= _reach(percent)
+    chain = shared.where(alike).groupBy("class", "next_class", least).count().where("count >= least")
     chain = chain.groupBy("class").agg(F.collect_set("next_class").alias("partners"))
-    links = _verified(chain, rows, classes, words, percent, groups)
-    others = _partners(shared, components(links), groups)
-    links = links.union(_verified(others, rows, classes, words, percent, groups))
+    links = _verified(chain, rows, classes, words, percent)
+    others = _partners(shared, components(links), classes.count(), percent)
+    links = links.union(_verified(others, rows, classes, words, percent))
 
     named = classes.join(components(links).toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = saved(named, "class-roots")
