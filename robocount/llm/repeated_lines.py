@@ -121,16 +121,15 @@ def _matches(rows: DataFrame) -> DataFrame:
 def repeated_runs(lines: Lines, matches: list[dict]) -> np.ndarray:
     """Which lines of a text lie in a run of LEAST_WORDS words or more that stands first elsewhere.
 
-    Each of `matches` has `places` in this text, the `first_places` they match, and the other text's
-    `hashes`, or None where that is this text itself, earlier on.
+    Each of `matches` has `places` in this text, the `first_places` they match, and the `hashes` of the
+    other text's lines from the one numbered `low` on, or None where that is this text itself, earlier on.
     """
     repeated = np.zeros(len(lines.hashes), bool)
     totals = np.concatenate([[0], np.cumsum(lines.words)])
     for match in matches:
         other = lines.hashes if match["hashes"] is None else match["hashes"]
-        places, firsts = np.array(match["places"], np.int64), np.array(match["first_places"], np.int64)
+        places, firsts = np.array(match["places"], np.int64), np.array(match["first_places"], np.int64) - match["low"]
         for shift in np.unique(places - firsts).tolist():
-            # Within one text the first place comes before, so the shift is positive and only later lines go.
             low, high = max(0, shift), min(len(lines.hashes), len(other) + shift)
             if low >= high:
                 continue
@@ -164,9 +163,15 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["first_key", "hashes"])
 
     known = rows.join(firsts, "key").select("key", "text").mapInArrow(describe, "first_key long, hashes binary").distinct()
-    one = F.struct(F.col("at.place").alias("places"), F.col("at.first_place").alias("first_places"), "hashes")
+    # A run that two texts share ends less than a window beyond its last common fingerprint, so the other
+    # text's lines are needed no further than that.
+    low = F.greatest(F.array_min("at.first_place") - WINDOW, F.lit(0))
+    near = F.substring("hashes", low * 8 + 1, (F.array_max("at.first_place") + WINDOW + 1 - low) * 8)
+    near_low = F.when(F.col("hashes").isNotNull(), low).otherwise(0)
+    one = F.struct(F.col("at.place").alias("places"), F.col("at.first_place").alias("first_places"), near.alias("hashes"), near_low.alias("low"))
     matches = matches.join(known, "first_key", "left").groupBy("key").agg(F.collect_list(one).alias("matches"))
-    given = documents.select(F.struct(*documents.columns).alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    others = [c for c in documents.columns if c != text]
+    given = documents.select(F.struct(*others).alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     given = given.join(matches, "key", "left").select("row", "text", "matches")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
