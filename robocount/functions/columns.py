@@ -20,13 +20,13 @@ PY_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"
 
 # The host of a URI: an optional '<', a scheme, '://', optional user info,
 # then a bracketed IPv6 literal or the run up to '/', '?', '#', ':' or '>'.
-HOST_PATTERN = r"^<?[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:>]+)"
+HOST_PATTERN = r"^<?[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*+@)?+(\[[^\]]*\]|[^/?#:>]+)"
 
 # An HTTP status line at the very start of the head: 'HTTP/<version> NNN'.
 STATUS_PATTERN = r"^HTTP/\S+[ \t]+([0-9]{3})"
 
 # WARC-Date text the jobs accept: date, 'T' or space, time, optional 'Z'.
-WARC_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$"
+WARC_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
 
 # The three robots.txt keys that are counted, compared case-sensitively.
 USER_AGENT_KEY = "User-agent"

@@ -154,6 +154,7 @@ def latest_rules_per_domain(stored: DataFrame) -> DataFrame:
 def domain_rule_changes(stored: DataFrame) -> DataFrame:
     """Each successful fetch of a site with the disallow total of the one before.
 
+    A response whose rows disagree on the time has the earliest.
     Responses of a site are ordered by time, then archive, then record. To
     keep a hot site from landing in one task, the order is cut into hourly
     buckets: a window inside each (site, hour) finds most predecessors, and
@@ -162,8 +163,8 @@ def domain_rule_changes(stored: DataFrame) -> DataFrame:
     """
     responses = (
         _successful_responses(stored)
-        .groupBy("domain", "fetched_at", "file_name", "record_index")
-        .agg(F.sum("disallow_cnt").alias("disallows"))
+        .groupBy("domain", "file_name", "record_index")
+        .agg(F.min("fetched_at").alias("fetched_at"), F.sum("disallow_cnt").alias("disallows"))
         .withColumn("bucket", F.date_trunc("hour", "fetched_at"))
     )
     key = F.struct("fetched_at", "file_name", "record_index", "disallows")

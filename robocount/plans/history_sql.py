@@ -63,8 +63,8 @@ FROM ok o JOIN latest l USING (domain, file_name, record_index)"""
 DOMAIN_RULE_CHANGES_SQL = """
 WITH ok AS (SELECT DISTINCT * FROM stored_rules WHERE http_code = 200 AND fetched_at IS NOT NULL),
 resp AS (
-  SELECT domain, fetched_at, file_name, record_index, CAST(sum(disallow_cnt) AS BIGINT) AS disallows
-  FROM ok GROUP BY domain, fetched_at, file_name, record_index
+  SELECT domain, min(fetched_at) AS fetched_at, file_name, record_index, CAST(sum(disallow_cnt) AS BIGINT) AS disallows
+  FROM ok GROUP BY domain, file_name, record_index
 ),
 ordered AS (
   SELECT *, lag(fetched_at) OVER w AS prev_fetched_at, lag(disallows) OVER w AS prev_disallows,

@@ -24,10 +24,10 @@ from robocount.operators.stats import daily_statistics, stored_statistics
 from robocount.schemas import DAILY_STATISTICS, STATISTICS_COLUMNS, with_fields
 from robocount.session import scratch_dir
 from robocount.sinks.store import write_rules, write_statistics
-from robocount.sources.ledger import read_statistics
+from robocount.sources.ledger import path_exists, read_statistics
 from robocount.sources.listing import listed_archives
 from robocount.sources.rules import read_rules
-from robocount.sources.warc import scan_archives, scanned_to_records
+from robocount.sources.warc import named_archives, scan_archives, scanned_to_records
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,13 @@ def _with_names(archives: DataFrame, names: DataFrame, count: int) -> DataFrame:
     return archives.join(names, "file_name", "left_semi")
 
 
+def _written_once(frame: DataFrame, label: str) -> DataFrame:
+    """The frame from files in the shared scratch folder, so that later uses don't compute it again."""
+    location = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def _fix_manifest(spark: SparkSession, manifest: DataFrame) -> tuple[DataFrame, int]:
     """Write the run's chosen archive names to the shared scratch folder.
 
@@ -88,14 +95,15 @@ def run_archives(
 ) -> DataFrame:
     """Take archive files to stored rules and ledger statistics.
 
-    ``archives`` has ``file_name`` and ``content`` (for example a
-    ``binaryFile`` read). Archives already in the ledger, under any run
+    ``archives`` is a ``binaryFile`` read, or has ``file_name`` and
+    ``content``. Each archive is scanned once. Archives already in the ledger, under any run
     date, are skipped unless ``overwrite``. Returns the statistics rows the
     run added, read back from the ledger: one per archive and fetch date,
     and one row of zeros with a null date for an archive without a counted
     response.
     """
     run_date = resolve_run_date(run_date)
+    archives = named_archives(archives)
     candidates = archives.select("file_name")
     if not overwrite:
         candidates = pending_archives(candidates, read_statistics(spark, statistics_path(out)))
@@ -104,11 +112,9 @@ def run_archives(
         return read_statistics(spark, statistics_path(out)).limit(0)
     chosen = _with_names(archives, names, count)
     records = scanned_to_records(scan_archives(chosen, mode=mode))
-    write_rules(extract_rules(records, run_date), rules_path(out), replace_archives=names, spark=spark)
-
-    written = read_rules(spark, rules_path(out)).where(F.col("run_date") == run_date)
-    written = _with_names(written, names, count)
-    stats = stored_statistics(written)
+    rules = _written_once(extract_rules(records, run_date), "rules")
+    write_rules(rules, rules_path(out), replace_archives=names, spark=spark)
+    stats = stored_statistics(rules)
     empty = names.join(stats.select("file_name").distinct(), "file_name", "left_anti").select(
         F.lit(None).cast("date").alias("date"),
         "file_name",
@@ -132,13 +138,19 @@ def run_incremental(
 ) -> DataFrame:
     """Process the next ``max_files`` unprocessed archives of a bucket listing.
 
-    ``listing`` has ``path`` and ``size_bytes``; ``archives`` holds the
-    landed files (``file_name``, ``content``). The ledger is applied before
-    the limit, so processed archives never block progress. A chosen name
-    with no landed file is reported in ``failures/`` and gets no ledger row.
+    ``listing`` has ``path`` and a size, as :func:`list_archives` gives them;
+    ``archives`` holds the landed files as for :func:`run_archives`. The
+    ledger is applied before the limit, so processed archives never block
+    progress. A chosen name with no landed file is reported in ``failures/``
+    and gets no ledger row; later runs pass over it until its file lands.
     """
     run_date = resolve_run_date(run_date)
+    archives = named_archives(archives)
     candidates = listed_archives(listing, prefix)
+    if path_exists(spark, failures_path(out)):
+        failed = spark.read.parquet(failures_path(out)).select("file_name")
+        absent = failed.join(archives.select("file_name"), "file_name", "left_anti")
+        candidates = candidates.join(absent, "file_name", "left_anti").select(*candidates.columns)
     if not overwrite:
         candidates = pending_archives(candidates, read_statistics(spark, statistics_path(out)))
     taken = next_archives(candidates, max_files)
@@ -175,9 +187,9 @@ def rerun_with_overwrite(
     names = spark.read.parquet(location)
     count = names.count()
     chosen = _with_names(records, names, count)
-    write_rules(extract_rules(chosen, run_date), rules_path(out), replace_archives=names, spark=spark)
-    written = _with_names(read_rules(spark, rules_path(out)), names, count)
-    write_statistics(stored_statistics(written.where(F.col("run_date") == run_date)), statistics_path(out))
+    rules = _written_once(extract_rules(chosen, run_date), "rules")
+    write_rules(rules, rules_path(out), replace_archives=names, spark=spark)
+    write_statistics(stored_statistics(rules), statistics_path(out))
     return read_rules(spark, rules_path(out))
 
 
@@ -201,7 +213,7 @@ def read_daily_statistics(spark: SparkSession, out: str) -> DataFrame:
     """Per-date statistics kept by :func:`refresh_daily_statistics`."""
     schema = with_fields(DAILY_STATISTICS, ("p_date", DateType()))
     columns = [f.name for f in DAILY_STATISTICS.fields]
-    return spark.read.schema(schema).parquet(daily_path(out)).select(*columns)
+    return spark.read.schema(schema).parquet(daily_path(out)).where("total_ok IS NOT NULL").select(*columns)
 
 
 def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame) -> DataFrame:
@@ -210,9 +222,11 @@ def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame
     The new rows replace every stored row of their archives. A date is
     affected when a new row falls on it or a replaced row did; its totals
     are recounted over all archives' stored rows of that date (distinct
-    agents are never summed across archives). Other dates keep their stored
-    values. Returns all per-date statistics.
+    agents are never summed across archives), and it goes when no row is left
+    on it. Other dates keep their stored values. Returns all per-date
+    statistics.
     """
+    new_rules = _written_once(new_rules, "new-rules")
     location = scratch_dir(spark, "affected")
     names_location = scratch_dir(spark, "archives")
     new_rules.select("file_name").distinct().write.parquet(names_location)
@@ -223,5 +237,8 @@ def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame
     write_rules(new_rules, rules_path(out), replace_archives=names, spark=spark)
     stored = read_rules(spark, rules_path(out))
     touched = stored.join(affected, stored.fetch_date.eqNullSafe(affected.fetch_date), "left_semi")
-    write_daily_statistics(daily_statistics(touched.dropDuplicates(), by=(), date=F.col("fetch_date")), out)
+    stats = _written_once(daily_statistics(touched.dropDuplicates(), by=(), date=F.col("fetch_date")), "dates")
+    # A date without rows is overwritten by a row without totals, which readers leave out.
+    gone = affected.select(F.col("fetch_date").alias("date")).join(stats, "date", "left_anti").where("date IS NOT NULL")
+    write_daily_statistics(stats.unionByName(gone, allowMissingColumns=True), out)
     return read_daily_statistics(spark, out)

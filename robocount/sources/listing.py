@@ -43,9 +43,13 @@ def listed_archives(listing: DataFrame, prefix: str | None = None) -> DataFrame:
     """Distinct archive keys of a listing, as (path, file_name, length).
 
     Keeps non-empty keys ending in ``.warc.gz`` (and starting with
-    ``prefix`` when given); a key listed on several pages appears once.
+    ``prefix`` when given); a key listed on several pages appears once. The
+    listing gives sizes as ``size_bytes``, or as ``length`` like
+    :func:`list_archives`.
     """
-    keys = valid_archives(listing).where(F.col("path").endswith(ARCHIVE_SUFFIX))
+    size = "length" if "length" in listing.columns else "size_bytes"
+    keys = listing.select("path", archive_name(F.col("path")).alias("file_name"), F.col(size).alias("size_bytes"))
+    keys = keys.where(F.col("path").endswith(ARCHIVE_SUFFIX))
     if prefix is not None:
         keys = keys.where(F.col("path").startswith(prefix))
     return keys.groupBy("path").agg(

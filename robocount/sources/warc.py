@@ -24,12 +24,19 @@ cloudpickle.register_pickle_by_value(warc_format)
 MODES = ("permissive", "failfast")
 
 
+def named_archives(archives: DataFrame) -> DataFrame:
+    """``file_name`` and ``content`` of archive rows; a ``binaryFile`` read is named by its paths."""
+    if "file_name" not in archives.columns:
+        archives = archives.withColumn("file_name", archive_name(F.col("path")))
+    return archives.select("file_name", "content")
+
+
 def scan_archives(
     archives: DataFrame,
     mode: str = "permissive",
     record_types=None,
 ) -> DataFrame:
-    """Frame archive rows (``file_name``, ``content``) into WARC records.
+    """Frame archive rows (``file_name`` or ``path``, and ``content``) into WARC records.
 
     ``mode="permissive"`` keeps a damaged record as a row with ``error`` set;
     ``"failfast"`` fails the task instead. ``record_types`` (for example
@@ -43,7 +50,7 @@ def scan_archives(
         failfast=mode == "failfast",
         record_types=tuple(record_types) if record_types else None,
     )
-    return archives.select("file_name", "content").mapInArrow(body, SCANNED_RECORDS)
+    return named_archives(archives).mapInArrow(body, SCANNED_RECORDS)
 
 
 def read_warc(spark: SparkSession, paths, mode: str = "permissive", record_types=None) -> DataFrame:
@@ -52,7 +59,6 @@ def read_warc(spark: SparkSession, paths, mode: str = "permissive", record_types
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select(archive_name(F.col("path")).alias("file_name"), "content")
     )
     return scan_archives(files, mode=mode, record_types=record_types)
 

@@ -17,40 +17,64 @@ INPUT_PIECE = 1 << 20
 RECORDS_PER_BATCH = 512
 
 
-def decompressed_pieces(content: bytes, state: dict):
-    """Yield the decompressed bytes of ``content`` piece by piece.
+def _next_member(content: bytes, start: int) -> int | None:
+    """Where the next gzip member from ``start`` on that opens with a WARC record begins."""
+    at = content.find(GZIP_MAGIC, start)
+    while at >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(content[at : at + 4096], 64).lstrip(b"\r\n").startswith(b"WARC/"):
+                return at
+        except zlib.error:
+            pass
+        at = content.find(GZIP_MAGIC, at + 1)
+    return None
+
+
+def _salvaged(inflater, piece: bytes) -> bytes:
+    """What a damaged piece gives before the damage, fed byte by byte."""
+    out = bytearray()
+    try:
+        for at in range(len(piece)):
+            out += inflater.decompress(piece[at : at + 1])
+    except zlib.error:
+        pass
+    return bytes(out)
+
+
+def decompressed_pieces(content: bytes, pos: int, state: dict):
+    """Yield the decompressed bytes of ``content`` from ``pos`` on, up to the first damage.
 
     Gzip input may hold any number of members; plain input is passed through.
-    ``state["damaged"]`` becomes true when the last member is cut short or a
-    member cannot be decompressed.
+    At a member that is cut short, cannot be decompressed or fails its
+    checksum, or at stray bytes between members, ``state["damaged"]`` becomes
+    true and ``state["next"]`` is where the next readable member starts, or
+    None. ``state["partial"]`` says whether the damaged member gave any bytes.
     """
     if content[:2] != GZIP_MAGIC:
         yield bytes(content)
         return
-    view = memoryview(content)
-    pos = 0
-    while pos < len(view):
-        if view[pos : pos + 2] != GZIP_MAGIC:
-            # Bytes after the last member that are not another member.
-            state["damaged"] = True
+    while pos < len(content):
+        member, given = pos, False
+        if content[pos : pos + 2] != GZIP_MAGIC:
+            state["next"] = _next_member(content, pos + 1)
+            state["damaged"] = bool(content[pos : state["next"]].strip(b"\0\r\n"))
             return
         inflater = zlib.decompressobj(31)
-        while True:
-            piece = view[pos : pos + INPUT_PIECE]
-            if not piece:
-                state["damaged"] = True
-                return
+        while not inflater.eof:
+            piece = content[pos : pos + INPUT_PIECE]
+            before = inflater.copy()
             try:
-                out = inflater.decompress(piece)
+                out = inflater.decompress(piece) if piece else None
             except zlib.error:
-                state["damaged"] = True
-                return
+                out = _salvaged(before, piece)
+                piece = b""
             if out:
+                given = True
                 yield out
-            if inflater.eof:
-                pos += len(piece) - len(inflater.unused_data)
-                break
-            pos += len(piece)
+            if not piece:
+                state.update(damaged=True, partial=given, next=_next_member(content, member + 1))
+                return
+            pos += len(piece) - len(inflater.unused_data)
 
 
 class _Buffer:
@@ -154,28 +178,20 @@ def _split_http(block: bytes):
     return block[:lf].decode("latin-1"), block[lf + 2 :]
 
 
-def frame_records(content: bytes):
-    """Yield ``(record_index, headers, http_head, body, error)`` per record.
-
-    Records are cut by ``Content-Length`` so a body holding ``WARC/1.0``
-    stays inside its record. A record cut short, or one whose length is
-    missing, is yielded with an error and whatever could be read.
-    """
-    state = {"damaged": False}
-    buf = _Buffer(decompressed_pieces(content, state))
-    index = 0
+def _framed(buf: _Buffer, state: dict):
+    """Yield ``(headers, http_head, body, error)`` per record up to the next damage."""
     while True:
         buf.skip_line_ends()
         if buf.at_end():
-            return
+            break
         start = buf.find(b"WARC/")
         if start < 0:
-            return
+            break
         buf.take(start)
         end, sep = _header_end(buf)
         if end < 0:
             text = buf.take(1 << 62).decode("latin-1")
-            yield index, _parse_headers(text), None, b"", "truncated header"
+            yield _parse_headers(text), None, b"", "truncated header"
             return
         headers = _parse_headers(buf.take(end).decode("latin-1"))
         buf.take(sep)
@@ -189,14 +205,37 @@ def frame_records(content: bytes):
             error = "missing content-length"
             nxt = buf.find(b"\nWARC/")
             block = buf.take(nxt + 1 if nxt >= 0 else 1 << 62)
-        if error is None and state["damaged"] and buf.at_end():
+        buf.skip_line_ends()
+        last = buf.at_end()
+        if error is None and last and state["partial"]:
             error = "damaged compression"
         if headers.get("content-type", "").lower().startswith("application/http"):
             http_head, body = _split_http(block)
         else:
             http_head, body = None, block
-        yield index, headers, http_head, body, error
-        index += 1
+        yield headers, http_head, body, error
+        if last and error is not None:
+            return
+    if state["damaged"]:
+        yield {}, None, b"", "damaged compression"
+
+
+def frame_records(content: bytes):
+    """Yield ``(record_index, headers, http_head, body, error)`` per record.
+
+    Records are cut by ``Content-Length`` so a body holding ``WARC/1.0``
+    stays inside its record. A record cut short, or one whose length is
+    missing, is yielded with an error and whatever could be read. Framing
+    goes on with the next readable gzip member after any damage; damage
+    that left nothing of a record is a row without headers.
+    """
+    index, pos = 0, 0
+    while pos is not None:
+        state = {"damaged": False, "partial": False, "next": None}
+        for record in _framed(_Buffer(decompressed_pieces(content, pos, state)), state):
+            yield index, *record
+            index += 1
+        pos = state["next"]
 
 
 SCAN_SCHEMA = pa.schema(
@@ -238,7 +277,8 @@ def scan_batches(batches, failfast: bool = False, record_types=None):
             for index, headers, head, body, error in frame_records(content):
                 if error is not None and failfast:
                     raise ValueError(f"{name}: record {index}: {error}")
-                if wanted is not None and headers.get("warc-type", "").lower() not in wanted:
+                unknown = error is not None and "warc-type" not in headers
+                if wanted is not None and not unknown and headers.get("warc-type", "").lower() not in wanted:
                     continue
                 rows.append((name, index, headers, head, body, error))
                 if len(rows) >= RECORDS_PER_BATCH:

@@ -89,7 +89,7 @@ def start_daily_statistics(
         new = counts.join(earlier.select("file_name", "record_index"), ["file_name", "record_index"], "left_anti")
         (
             new.withColumn("batch", F.lit(batch_id))
-            .repartition("fetch_date")
+            .hint("rebalance", "fetch_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("fetch_date", "batch")

@@ -77,3 +77,12 @@ def test_archive_name_and_header_lookup(spark):
     frame = spark.createDataFrame([({"warc-type": "response"},)], "h map<string,string>")
     row = frame.select(warc_header("h", " WARC-Type "), warc_header(F.col("h"), "missing")).first()
     assert tuple(row) == ("response", None)
+
+
+def test_hosts_and_dates_by_hand(spark):
+    uris = [("http://user@/robots.txt", None), ("http://user:pw@Host.test:80/", "host.test"), ("<https://a_b.test/x@y>", "a_b.test")]
+    dates = [("2024-03-01T10:00:00Z", True), ("2024-03-01T10:00:00Z\n", False), ("2024-02-30T10:00:00Z", False)]
+    frame = spark.createDataFrame([(u, d) for (u, _), (d, _) in zip(uris, dates, strict=True)], "uri string, date string")
+    got = frame.select(target_domain("uri").alias("host"), fetch_timestamp("date").isNotNull().alias("read")).collect()
+    assert [r.host for r in got] == [host for _, host in uris]
+    assert [r.read for r in got] == [read for _, read in dates]

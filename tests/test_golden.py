@@ -1,8 +1,6 @@
 """Golden cases: fixed robots.txt bodies with counts worked out by hand.
 
-The bodies, hosts and agents are made up for the test. Template 0 has the
-shape of a published worked example: two agents, a sitemap line and five
-Disallow lines.
+The bodies, hosts and agents are made up for the test.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from robocount.operators import records, robots, stats
 from robocount.schemas import WARC_RECORDS
 
 TEMPLATES = [
-    "User-agent: *\nSitemap: <https://x.example/s.xml>\nDisallow: /api/\nDisallow: /draft/\nDisallow: /preview\n\n"
-    "User-agent: Mediapartners-Google\nDisallow: /draft/\nDisallow: /preview",
+    "User-agent: *\nDisallow: /cart\nSitemap: https://x.example/map.xml\nDisallow: /login\nDisallow: /search\n\n"
+    "User-agent: PaperBot\nDisallow: /cart\nDisallow: /archive/",
     "User-agent: Googlebot\r\nAllow: /a\r\nDisallow: /b\r\nAllow: /c\r\n",
     "User-agent: a\nUser-agent: b\nDisallow: /x\n",
     "Disallow: /early\nUser-agent: *\nDisallow:\n",
@@ -29,7 +27,7 @@ TEMPLATES = [
 # (template, agent) -> ((disallow, allow) by default, (disallow, allow) sticky)
 EXPECTED = {
     (0, "*"): ((3, 0), (3, 0)),
-    (0, "Mediapartners-Google"): ((2, 0), (3, 0)),
+    (0, "PaperBot"): ((2, 0), (3, 0)),
     (1, "Googlebot"): ((1, 2), (2, 3)),
     (2, "a"): ((0, 0), (0, 0)),
     (2, "b"): ((1, 0), (1, 0)),
@@ -46,7 +44,7 @@ def _responses(spark, status="200 OK"):
     rows = [
         (
             "golden.warc.gz", index, "response", "2023-04-02T10:55:08Z", f"<urn:{index}>",
-            "<https://young.tonymctony.com/robots.txt>", None, 0,
+            "<https://first.example/robots.txt>", None, 0,
             f"HTTP/1.1 {status}\r\nContent-Type: text/plain", body.encode("latin-1"),
         )
         for index, body in enumerate(TEMPLATES)
@@ -68,29 +66,25 @@ def test_other_status_gives_null_rows(spark):
     assert all((r.user_agent, r.disallow_cnt, r.allow_cnt) == (None, None, None) for r in got)
 
 
-def test_worked_example_statistics(spark):
+def test_statistics_of_one_response(spark):
     responses = _responses(spark).where("record_index = 0")
     counted = robots.rule_counts(responses)
-    assert {r.domain for r in counted.collect()} == {"young.tonymctony.com"}
+    assert {r.domain for r in counted.collect()} == {"first.example"}
     row = stats.stored_statistics(counted, run_date="20230403").first()
     assert row.date == dt.date(2023, 4, 2)
     assert (row.total_errors, row.total_ok, row.total_distinct_ua, row.total_allows, row.total_disallows) == (0, 1, 2, 0, 5)
 
 
 def test_statistics_input_by_hand(spark):
-    days = {"1111": dt.datetime(2024, 1, 1, 8), "2222": dt.datetime(2024, 1, 2, 8), "3333": dt.datetime(2024, 1, 3, 8)}
+    days = [dt.datetime(2024, 5, d, 23, 59) for d in (7, 9)]
     rows = [
-        ("1111", 200, "aa", "q", 1, 1), ("1111", 200, "bb", "e", 2, 2), ("1111", 400, "cc", "q", 3, 3),
-        ("2222", 200, "dd", "e", 4, 4), ("2222", 200, "ff", "q", 5, 5), ("3333", 500, "ll", "e", 6, 6),
+        (0, 200, "north.example", "GoodBot", 4, 0), (0, 200, "north.example", None, 1, 7), (0, 503, "south.example", None, None, None),
+        (1, 200, "south.example", "GoodBot", 0, 2), (1, 200, "west.example", "OtherBot", 9, 1),
     ]
     frame = spark.createDataFrame(
-        [("f.warc.gz", i, days[d], code, dom, ua, dis, al, "20240201") for i, (d, code, dom, ua, dis, al) in enumerate(rows)],
+        [("g.warc.gz", i, days[d], code, dom, ua, dis, al, "20240510") for i, (d, code, dom, ua, dis, al) in enumerate(rows)],
         "file_name string, record_index bigint, fetched_at timestamp_ntz, http_code int, domain string, "
         "user_agent string, disallow_cnt bigint, allow_cnt bigint, run_date string",
     )
     got = {r.date: tuple(r)[3:] for r in stats.stored_statistics(frame).collect()}
-    assert got == {
-        dt.date(2024, 1, 1): (1, 2, 2, 6, 6),
-        dt.date(2024, 1, 2): (0, 2, 2, 9, 9),
-        dt.date(2024, 1, 3): (1, 0, 1, 6, 6),
-    }
+    assert got == {dt.date(2024, 5, 7): (1, 2, 1, 7, 5), dt.date(2024, 5, 9): (0, 2, 2, 3, 9)}

@@ -9,13 +9,16 @@ from __future__ import annotations
 import collections
 import gzip
 
+from pyspark.sql import functions as F
 from test_warc import warc_record
 
 from robocount.plans import jobs
 from robocount.schemas import WARC_ARCHIVES
 from robocount.session import scratch_dir
 from robocount.sources.ledger import read_statistics
+from robocount.sources.listing import list_archives
 from robocount.sources.rules import read_rules
+from robocount.sources.warc import scan_archives, scanned_to_records
 
 RUN_DATE = "20240401"
 
@@ -59,3 +62,34 @@ def test_rerun_adds_nothing_and_runs_compose(spark):
     assert sum(rules.values()) == 9
     totals = [row[3:] for row in ledger]
     assert sorted(totals) == [(1, 1, 2, 1, 2)] * 3
+
+
+def test_files_and_their_listing_feed_the_jobs(spark, tmp_path):
+    for n in (1, 3):
+        (tmp_path / f"a{n}.warc.gz").write_bytes(_archive(n))
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    assert jobs.run_archives(spark, files, scratch_dir(spark, "test-files"), run_date=RUN_DATE).count() == 2
+
+    (tmp_path / "a2.warc.gz").write_bytes(_archive(2))
+    listing = _written(spark, list_archives(spark, str(tmp_path)))
+    landed = files.where("path NOT LIKE '%a2.warc.gz'")
+    out = scratch_dir(spark, "test-incremental")
+    runs = [[r.file_name for r in jobs.run_incremental(spark, listing, landed, out, run_date=RUN_DATE).collect()] for _ in range(4)]
+    assert runs == [["a1.warc.gz"], [], ["a3.warc.gz"], []]
+    everything = spark.read.format("binaryFile").load(str(tmp_path))
+    late = jobs.run_incremental(spark, listing, everything, out, run_date=RUN_DATE).collect()
+    assert [r.file_name for r in late] == ["a2.warc.gz"]
+
+
+def _written(spark, frame):
+    location = scratch_dir(spark, "test-listing")
+    frame.write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def test_a_date_without_rows_leaves_the_daily_statistics(spark):
+    out = scratch_dir(spark, "test-dates")
+    rules = jobs.extract_rules(scanned_to_records(scan_archives(_archives(spark, [1]))), RUN_DATE)
+    assert jobs.refresh_daily_statistics(spark, out, rules).count() == 1
+    moved = rules.withColumns({"fetched_at": F.expr("fetched_at + INTERVAL 1 DAY"), "fetch_date": F.expr("date_add(fetch_date, 1)")})
+    assert [str(r.date) for r in jobs.refresh_daily_statistics(spark, out, moved).collect()] == ["2024-03-02"]

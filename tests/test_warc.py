@@ -78,3 +78,29 @@ def test_cut_record_keeps_a_row_with_an_error(spark):
 
 def test_empty_archive_gives_no_rows(spark):
     assert _scan(spark, {"empty.warc.gz": gzip.compress(b"")}) == []
+
+
+def _response(number: int) -> bytes:
+    return warc_record("response", f"http://h{number}.test/robots.txt", HTTP_BLOCK, "application/http; msgtype=response")
+
+
+def test_whole_records_survive_damage_between_them(spark):
+    members = [gzip.compress(_response(n)) for n in range(4)]
+    broken = bytearray(members[1])
+    broken[12:40] = bytes(28)  # deliberately unreadable
+    unchecked = bytearray(members[1])
+    unchecked[-6] ^= 255  # deliberately wrong checksum
+    damaged = {
+        "member.warc.gz": [members[0], bytes(broken), *members[2:]],
+        "checksum.warc.gz": [members[0], bytes(unchecked), *members[2:]],
+        "stray.warc.gz": [*members[:2], b"??", *members[2:]],
+        "cut.warc.gz": [members[0], members[1][:60], *members[2:]],
+    }
+    rows = _scan(spark, {name: b"".join(parts) for name, parts in damaged.items()})
+    for name in damaged:
+        own = [r for r in rows if r.file_name == name]
+        whole = {r.warc_headers["warc-target-uri"] for r in own if r.error is None}
+        expected = {f"http://h{n}.test/robots.txt" for n in range(4) if n != 1 or name == "stray.warc.gz"}
+        assert whole == expected, name
+        assert len([r for r in own if r.error]) == 1, name
+        assert [r.record_index for r in own] == list(range(len(own)))
