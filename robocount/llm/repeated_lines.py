@@ -26,6 +26,9 @@ FOLD, WINDOW = 4, 4
 #: Words in whole lines that a repeated run needs to be deleted. A passage of 50 words has about 8 more
 #: in the cut lines at its ends.
 LEAST_WORDS = 30
+#: Lines that a match is extended by each way. So many hold LEAST_WORDS words, and a longer run has a
+#: fingerprint in every window to be extended from.
+REACH = LEAST_WORDS
 #: Fingerprints that a task holds before it passes them on.
 BLOCK = 1_000_000
 #: First texts up to this number are found by a broadcast of their keys, more by a shuffle.
@@ -126,18 +129,18 @@ def repeated_runs(lines: Lines, matches: list[dict]) -> np.ndarray:
     """
     repeated = np.zeros(len(lines.hashes), bool)
     totals = np.concatenate([[0], np.cumsum(lines.words)])
-    for match in matches:
+    pairs = [(place, first, match) for match in matches for place, first in zip(match["places"], match["first_places"], strict=True)]
+    for place, first, match in sorted(pairs, key=lambda pair: pair[:2]):
         other = lines.hashes if match["hashes"] is None else match["hashes"]
-        places, firsts = np.array(match["places"], np.int64), np.array(match["first_places"], np.int64) - match["low"]
-        for shift in np.unique(places - firsts).tolist():
-            low, high = max(0, shift), min(len(lines.hashes), len(other) + shift)
-            if low >= high:
-                continue
-            same = np.concatenate([[False], lines.hashes[low:high] == other[low - shift : high - shift], [False]])
-            edges = np.flatnonzero(same[1:] != same[:-1]) + low
-            for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                if totals[end] - totals[start] >= LEAST_WORDS:
-                    repeated[start:end] = True
+        shift = place - first + match["low"]
+        if place >= len(repeated) or repeated[place] or not 0 <= place - shift < len(other):
+            continue
+        low, high = max(0, shift, place - REACH), min(len(repeated), len(other) + shift, place + REACH + 1)
+        differ = np.flatnonzero(lines.hashes[low:high] != other[low - shift : high - shift]) + low
+        after = int(np.searchsorted(differ, place))
+        start, end = int(differ[after - 1]) + 1 if after else low, int(differ[after]) if after < len(differ) else high
+        if start <= place < end and totals[end] - totals[start] >= LEAST_WORDS:
+            repeated[start:end] = True
     return repeated
 
 
@@ -163,10 +166,8 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["first_key", "hashes"])
 
     known = rows.join(firsts, "key").select("key", "text").mapInArrow(describe, "first_key long, hashes binary").distinct()
-    # A run that two texts share ends less than a window beyond its last common fingerprint, so the other
-    # text's lines are needed no further than that.
-    low = F.greatest(F.array_min("at.first_place") - WINDOW, F.lit(0))
-    near = F.substring("hashes", low * 8 + 1, (F.array_max("at.first_place") + WINDOW + 1 - low) * 8)
+    low = F.greatest(F.array_min("at.first_place") - REACH, F.lit(0))
+    near = F.substring("hashes", low * 8 + 1, (F.array_max("at.first_place") + REACH + 1 - low) * 8)
     near_low = F.when(F.col("hashes").isNotNull(), low).otherwise(0)
     one = F.struct(F.col("at.place").alias("places"), F.col("at.first_place").alias("first_places"), near.alias("hashes"), near_low.alias("low"))
     matches = matches.join(known, "first_key", "left").groupBy("key").agg(F.collect_list(one).alias("matches"))
