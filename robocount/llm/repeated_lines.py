@@ -1,7 +1,7 @@
 """Line de-duplication by winnowing: passages that an earlier text holds already are deleted.
 
-Every window of WINDOW lines gives its smallest line hash as a fingerprint, so two texts that share
-WINDOW whole lines in a row share a fingerprint. Fingerprints are grouped, each later place is joined
+Hashes are taken of every RUN lines in a row, and every window of WINDOW such hashes gives its smallest
+as a fingerprint. So two texts that share RUN + WINDOW - 1 whole lines in a row share a fingerprint. Fingerprints are grouped, each later place is joined
 with the first, the match is extended line by line both ways, and long enough runs are deleted.
 
 Texts often have few line breaks, and passages are copied into the middle of lines. So a line is folded
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from robocount.llm.tables import saved
-from robocount.llm.words import find_words, hash_runs, pieces, text_buffer
+from robocount.llm.words import find_words, hash_runs, mix, pieces, text_buffer
 
-FOLD, WINDOW = 4, 4
+FOLD, RUN, WINDOW = 4, 3, 3
 #: Words in whole lines that a repeated run needs to be deleted. A passage of 50 words has about 8 more
 #: in the cut lines at its ends.
 LEAST_WORDS = 30
@@ -63,12 +63,19 @@ def text_lines(texts: pa.Array) -> Iterator[Lines]:
             yield Lines(hashes[own], (ends - begins)[own], starts[begins[own]] - bounds[row], int(bounds[row + 1] - bounds[row]))
 
 
-def fingerprints(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash of every window, the last of equal ones."""
-    if len(hashes) <= WINDOW:
-        return np.zeros(0, np.int64) if not len(hashes) else np.array([len(hashes) - 1 - hashes[::-1].argmin()])
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[:, ::-1]
-    return np.unique(np.arange(len(windows)) + WINDOW - 1 - windows.argmin(axis=1))
+def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of a text's line hashes, and the lines at which their runs start.
+
+    Of equal hashes in a window the last is taken. Texts of fewer than RUN lines have none.
+    """
+    count = len(hashes) - RUN + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    runs = mix(sum(hashes[i : i + count] * np.uint64(2 * i + 3) for i in range(RUN)))
+    width = min(WINDOW, count)
+    windows = np.lib.stride_tricks.sliding_window_view(runs, width)[:, ::-1]
+    places = np.unique(np.arange(len(windows)) + width - 1 - windows.argmin(axis=1))
+    return runs[places], places
 
 
 def _matches(rows: DataFrame) -> DataFrame:
@@ -90,8 +97,8 @@ def _matches(rows: DataFrame) -> DataFrame:
 
         for batch in batches:
             for key, lines in zip(batch.column(0).to_pylist(), text_lines(batch.column(1)), strict=True):
-                places = fingerprints(lines.hashes)
-                held.append((lines.hashes[places], key, places.astype(np.int32)))
+                marks, places = fingerprints(lines.hashes)
+                held.append((marks, key, places.astype(np.int32)))
                 count += len(places)
                 if count >= BLOCK:
                     yield packed()

@@ -16,11 +16,13 @@ def words(pick, count):
 
 def test_windows_share_their_fingerprints():
     random_ = np.random.default_rng(1)
+    size = repeated_lines.RUN + repeated_lines.WINDOW - 1
     for _ in range(200):
-        shared = random_.integers(0, 50, repeated_lines.WINDOW).astype(np.uint64)
-        texts = [np.concatenate([random_.integers(0, 50, 5), shared, random_.integers(0, 50, 5)]).astype(np.uint64) for _ in range(2)]
-        marks = [{int(t[p]) for p in repeated_lines.fingerprints(t) if 5 <= p < 5 + len(shared)} for t in texts]
-        assert int(shared.min()) in marks[0] & marks[1]
+        shared = random_.integers(0, 1 << 62, size).astype(np.uint64)
+        texts = [np.concatenate([random_.integers(0, 1 << 62, n).astype(np.uint64), shared, shared[:2] + np.uint64(1)]) for n in (5, 8)]
+        found = [dict(zip(*(a.tolist() for a in repeated_lines.fingerprints(t)), strict=True)) for t in texts]
+        inside = [{(mark, place - n) for mark, place in f.items() if 0 <= place - n <= size - repeated_lines.RUN} for f, n in zip(found, (5, 8), strict=True)]
+        assert inside[0] & inside[1]
 
 
 def test_planted_passages_are_deleted(spark):
