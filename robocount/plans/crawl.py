@@ -42,9 +42,17 @@ def _counts(spark: SparkSession, root: str) -> DataFrame:
     return robots.rule_counts(records.typed_responses(_records(spark, root)))
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all 200 responses, those of copies included.
+
+    Reports drop the copies from their own rows, whose key is the response and the line's position, so
+    no payload is sorted or shuffled.
+    """
+    return robots.explode_lines(records.typed_responses(_records(spark, root)))
+
+
 def _directives(spark: SparkSession, root: str) -> DataFrame:
-    lines = robots.explode_lines(_responses(spark, root))
-    return robots.filter_directives(robots.filter_key_value_lines(lines))
+    return robots.filter_directives(robots.filter_key_value_lines(_lines(spark, root))).dropDuplicates()
 
 
 def filter_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -88,22 +96,22 @@ def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ordered lines of each 200 body."""
-    return robots.explode_lines(_responses(spark, root))
+    return _lines(spark, root).dropDuplicates()
 
 
 def strip_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each line of :func:`explode_lines`, stripped."""
-    return robots.strip_lines(explode_lines(spark, root))
+    return robots.strip_lines(_lines(spark, root)).dropDuplicates()
 
 
 def filter_key_value_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stripped lines that contain a colon."""
-    return robots.filter_key_value_lines(explode_lines(spark, root))
+    return robots.filter_key_value_lines(_lines(spark, root)).dropDuplicates()
 
 
 def split_directives(spark: SparkSession, root: str) -> DataFrame:
     """Key and value of each candidate line."""
-    return robots.split_directives(filter_key_value_lines(spark, root))
+    return robots.split_directives(robots.filter_key_value_lines(_lines(spark, root))).dropDuplicates()
 
 
 def filter_directives(spark: SparkSession, root: str) -> DataFrame:

@@ -108,6 +108,19 @@ RULES = _struct(
     ("fetch_date", DateType()),
 )
 
+# Rule lines with their values.
+RULE_VALUES = _struct(
+    ("file_name", StringType()),
+    ("record_index", LongType()),
+    ("pos", IntegerType()),
+    ("fetched_at", TimestampNTZType()),
+    ("domain", StringType()),
+    ("user_agent", StringType()),
+    ("key", StringType()),
+    ("value", StringType()),
+    ("fetch_date", DateType()),
+)
+
 PUBLIC_RULE_COLUMNS = [
     "fetched_at",
     "http_code",

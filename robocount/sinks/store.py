@@ -81,6 +81,24 @@ def write_rules(
     )
 
 
+def write_rule_values(values: DataFrame, path: str) -> None:
+    """Store rule values as gzip Parquet partitioned by fetch date and archive.
+
+    An archive's records never change, so writing it again fills and
+    replaces the same partitions; those of other archives stay.
+    """
+    (
+        values.hint("rebalance", *RULE_PARTITIONS)
+        .sortWithinPartitions(*RULE_PARTITIONS, "record_index", "pos")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .partitionBy(*RULE_PARTITIONS)
+        .parquet(path)
+    )
+
+
 def write_statistics(stats: DataFrame, path: str) -> None:
     """Write statistics rows into the ledger, one CSV file per run date and archive.
 

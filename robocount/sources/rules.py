@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.schemas import RULES, RULES_COLUMNS
+from robocount.schemas import RULE_VALUES, RULES, RULES_COLUMNS
 from robocount.sources.ledger import path_exists
 
 
@@ -27,9 +27,20 @@ def read_rules(spark: SparkSession, path: str, start=None, end=None) -> DataFram
     rows = spark.read.schema(RULES).option("basePath", path).parquet(path)
     # A partition an archive no longer fills holds one marker row without a
     # record index (see ``write_rules``); stored rows always have one.
-    rows = rows.where(F.col("record_index").isNotNull())
+    return _between(rows.where(F.col("record_index").isNotNull()), start, end).select(*RULES_COLUMNS)
+
+
+def read_rule_values(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Stored rule values, optionally for an inclusive range of fetch dates."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], RULE_VALUES)
+    rows = spark.read.schema(RULE_VALUES).option("basePath", path).parquet(path)
+    return _between(rows, start, end).select(*RULE_VALUES.names)
+
+
+def _between(rows: DataFrame, start, end) -> DataFrame:
     if start is not None:
         rows = rows.where(F.col("fetch_date") >= F.lit(_date(start)))
     if end is not None:
         rows = rows.where(F.col("fetch_date") <= F.lit(_date(end)))
-    return rows.select(*RULES_COLUMNS)
+    return rows

@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 from compare import difference, duckdb_over
 
-from robocount.plans import crawl, crawl_sql, history, history_sql, ledger, ledger_sql
+from robocount.plans import crawl, crawl_sql, history, history_sql, ledger, ledger_sql, policies, policies_sql
 
 # Each SQL module states the reports of the plan module it is named after.
-PLANS = {crawl: crawl_sql, history: history_sql, ledger: ledger_sql}
+PLANS = {crawl: crawl_sql, history: history_sql, ledger: ledger_sql, policies: policies_sql}
 REPORTS = {name: getattr(plan, name) for plan, sql in PLANS.items() for name in sql.QUERIES}
 SQL = {name: sql for module in PLANS.values() for name, sql in module.QUERIES.items()}
 
