@@ -281,22 +281,41 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, nee
     return _packed(one[start], partners=other[start], needs=need[start], times=times)
 
 
+def _size_groups(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of the size bits, the first of its groups and how many it is split into.
+
+    Sizes with few classes share a group, those with many are split.
+    """
+    counts = np.zeros(256, np.int64)
+    for row in pairs.groupBy(F.col("class").bitwiseAND(255).alias("size")).count().collect():
+        counts[row["size"]] = row["count"]
+    first, split = np.zeros(256, np.int64), np.maximum(1, -(-counts // GROUP_SETS))
+    group = held = 0
+    for size, count in enumerate(counts.tolist()):
+        if held and held + count > GROUP_SETS:
+            group, held = group + 1, 0
+        first[size] = group
+        group, held = group + int(split[size]) - 1, held + count
+    return first, split
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root) links among the classes of `pairs` (class, packed partners) that are similar enough.
 
-    Classes are dealt into groups, and a task compares two groups: a set travels once to each group
-    it has partners in, not once for each pair.
+    Classes are dealt into groups of like size, and a task compares two groups: a set travels once to
+    each group it has partners in, not once for each pair, and partners are of like size.
     """
     pairs = saved(pairs, "partners")
-    groups = max(1, -(-pairs.count() // GROUP_SETS))
+    first, split = _size_groups(pairs)
 
-    def group(names: np.ndarray) -> np.ndarray:
-        return (names >> 8) % groups
+    def cells_of(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        groups = [first[names & 255] + (names >> 8) % split[names & 255] for names in (one, other)]
+        return np.minimum(*groups) << 32 | np.maximum(*groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = _unpacked(pa.Table.from_batches([batch]), "partners")
-            cell = group(one) * groups + group(other)
+            cell = cells_of(one, other)
             order = np.lexsort((one, cell))
             cell, one, other = cell[order], one[order], other[order]
             start = _changes(cell, one)
@@ -307,7 +326,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             one, other = _unpacked(table, "partners")
-            cell = group(one) * groups + group(other)
+            cell = cells_of(one, other)
             both = np.unique(np.stack([np.tile(cell, 2), np.concatenate([one, other])]), axis=1)
             yield _rows(cell=both[0], **{"class": both[1]})
 
