@@ -26,7 +26,7 @@ from robocount.session import scratch_dir
 from robocount.sinks.store import write_rules, write_statistics
 from robocount.sources.ledger import path_exists, read_statistics
 from robocount.sources.listing import listed_archives
-from robocount.sources.rules import read_rules
+from robocount.sources.rules import on_dates, read_archive_rules, read_rules
 from robocount.sources.warc import named_archives, scan_archives, scanned_to_records
 
 log = logging.getLogger(__name__)
@@ -231,12 +231,12 @@ def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame
     names_location = scratch_dir(spark, "archives")
     new_rules.select("file_name").distinct().write.parquet(names_location)
     names = spark.read.parquet(names_location)
-    old_dates = read_rules(spark, rules_path(out)).join(names, "file_name", "left_semi").select("fetch_date")
+    old_dates = read_archive_rules(spark, rules_path(out), names).select("fetch_date")
     new_rules.select("fetch_date").unionByName(old_dates).distinct().write.parquet(location)
     affected = spark.read.parquet(location)
     write_rules(new_rules, rules_path(out), replace_archives=names, spark=spark)
-    stored = read_rules(spark, rules_path(out))
-    touched = stored.join(affected, stored.fetch_date.eqNullSafe(affected.fetch_date), "left_semi")
+    dates = [row["fetch_date"] for row in affected.collect()]  # one row a day
+    touched = read_rules(spark, rules_path(out)).where(on_dates(dates))
     stats = _written_once(daily_statistics(touched.dropDuplicates(), by=(), date=F.col("fetch_date")), "dates")
     # A date without rows is overwritten by a row without totals, which readers leave out.
     gone = affected.select(F.col("fetch_date").alias("date")).join(stats, "date", "left_anti").where("date IS NOT NULL")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from robocount.schemas import RULES, RULES_COLUMNS, STATISTICS_COLUMNS
 from robocount.session import scratch_dir
 from robocount.sources.ledger import read_statistics
-from robocount.sources.rules import read_rules
+from robocount.sources.rules import read_archive_rules
 
 RULE_PARTITIONS = ["fetch_date", "file_name"]
 LEDGER_PARTITIONS = ["p_run_date", "p_file_name"]
@@ -33,7 +33,7 @@ def _superseded_partitions(spark: SparkSession, rules: DataFrame, path: str, arc
     The partition list is written to the shared scratch folder first, so the
     write below does not read the folder it overwrites.
     """
-    old = read_rules(spark, path).join(archives, "file_name", "left_semi").select(*RULE_PARTITIONS).distinct()
+    old = read_archive_rules(spark, path, archives).select(*RULE_PARTITIONS).distinct()
     new = rules.select(*RULE_PARTITIONS).distinct()
     stale = old.join(new, [old.fetch_date.eqNullSafe(new.fetch_date), old.file_name == new.file_name], "left_anti")
     location = scratch_dir(spark, "superseded")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from robocount.schemas import RULE_VALUES, RULES, RULES_COLUMNS
@@ -30,6 +30,25 @@ def read_rules(spark: SparkSession, path: str, start=None, end=None) -> DataFram
     return _between(rows.where(F.col("record_index").isNotNull()), start, end).select(*RULES_COLUMNS)
 
 
+#: Archives up to which their names become a partition filter; more are only joined.
+PRUNED_ARCHIVES = 10_000
+
+
+def read_archive_rules(spark: SparkSession, path: str, archives: DataFrame) -> DataFrame:
+    """Stored rule rows of ``archives`` (a DataFrame of ``file_name``), opening only their partitions."""
+    rows = read_rules(spark, path)
+    names = [row["file_name"] for row in archives.select("file_name").limit(PRUNED_ARCHIVES + 1).collect()]
+    if len(names) <= PRUNED_ARCHIVES:
+        rows = rows.where(F.col("file_name").isin(names))
+    return rows.join(archives.select("file_name"), "file_name", "left_semi").select(*RULES_COLUMNS)
+
+
+def on_dates(dates: list) -> Column:
+    """A partition filter for rows of the given fetch dates, which may include None."""
+    condition = F.col("fetch_date").isin([d for d in dates if d is not None])
+    return condition | F.col("fetch_date").isNull() if None in dates else condition
+
+
 def read_rule_values(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Stored rule values, optionally for an inclusive range of fetch dates."""
     if not path_exists(spark, path):

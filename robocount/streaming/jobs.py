@@ -22,6 +22,7 @@ from robocount.plans.jobs import extract_rules
 from robocount.schemas import DAILY_STATISTICS, RULE_COUNTS, with_fields
 from robocount.sinks.store import write_rules
 from robocount.sources.ledger import path_exists
+from robocount.sources.rules import on_dates
 from robocount.sources.warc import scan_archives, scanned_to_records
 
 STATE_COLUMNS = [f.name for f in RULE_COUNTS.fields]
@@ -50,14 +51,6 @@ def start_archive_rules(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _stored_dates(dates: list) -> F.Column:
-    known = [d for d in dates if d is not None]
-    cond = F.col("fetch_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("fetch_date").isNull()
-    return cond
-
-
 def start_daily_statistics(
     records: DataFrame,
     out: str,
@@ -85,7 +78,7 @@ def start_daily_statistics(
         if not dates:
             counts.unpersist()
             return
-        earlier = _read_state(spark, state).where(_stored_dates(dates) & (F.col("batch") < batch_id))
+        earlier = _read_state(spark, state).where(on_dates(dates) & (F.col("batch") < batch_id))
         new = counts.join(earlier.select("file_name", "record_index"), ["file_name", "record_index"], "left_anti")
         (
             new.withColumn("batch", F.lit(batch_id))
@@ -95,7 +88,7 @@ def start_daily_statistics(
             .partitionBy("fetch_date", "batch")
             .parquet(state)
         )
-        touched = _read_state(spark, state).where(_stored_dates(dates))
+        touched = _read_state(spark, state).where(on_dates(dates))
         (
             daily_statistics(touched, by=(), date=F.col("fetch_date"))
             .withColumn("p_date", F.col("date"))
