@@ -34,8 +34,8 @@ BLOCK = 1_000_000
 LENGTHS = (0.0, 1 / 32, 1 / 16, 1 / 8)
 #: Cost of verifying a pair, in postings, and partners expected by a shingle that isn't common.
 PAIR_COST, PARTNERS = 50.0, 0.05
-#: Classes with partners in one group of a verifying task, about; and partner lists that a task adds up.
-GROUP_SETS, GROUP_LISTS = 6000, 2000
+#: Shingles of the classes in one group of a verifying task, about; and partner lists that a task adds up.
+GROUP_SHINGLES, GROUP_LISTS = 2_000_000, 2000
 #: The last eight bits of a class's number tell its size: the logarithm in steps of 1 / SIZE_STEPS.
 SIZE_STEPS = 15
 #: Needed texts up to this number are found by a broadcast of their keys, more by a shuffle.
@@ -284,18 +284,18 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, nee
 def _size_groups(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each value of the size bits, the first of its groups and how many it is split into.
 
-    Sizes with few classes share a group, those with many are split.
+    Sizes with few shingles in all share a group, those with many are split.
     """
-    counts = np.zeros(256, np.int64)
+    held_by = np.zeros(256)
     for row in pairs.groupBy(F.col("class").bitwiseAND(255).alias("size")).count().collect():
-        counts[row["size"]] = row["count"]
-    first, split = np.zeros(256, np.int64), np.maximum(1, -(-counts // GROUP_SETS))
+        held_by[row["size"]] = row["count"] * math.exp(row["size"] / SIZE_STEPS)
+    first, split = np.zeros(256, np.int64), np.maximum(1, np.ceil(held_by / GROUP_SHINGLES)).astype(np.int64)
     group = held = 0
-    for size, count in enumerate(counts.tolist()):
-        if held and held + count > GROUP_SETS:
+    for size, shingles in enumerate(held_by.tolist()):
+        if held and held + shingles > GROUP_SHINGLES:
             group, held = group + 1, 0
         first[size] = group
-        group, held = group + int(split[size]) - 1, held + count
+        group, held = group + int(split[size]) - 1, held + shingles
     return first, split
 
 

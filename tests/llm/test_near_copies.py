@@ -43,7 +43,7 @@ def result(spark, rows):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_components_match_brute_force(spark, monkeypatch, seed):
-    monkeypatch.setattr(near_copies, "GROUP_SETS", 30)
+    monkeypatch.setattr(near_copies, "GROUP_SHINGLES", 600)
     pick = random.Random(seed)
     word = lambda: "".join(pick.choices("abcdefgh", k=3))
     passage = [word() for _ in range(30)]
