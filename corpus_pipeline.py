@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from robocount.llm import mixing, near_copies, packing, quality, repeated_lines
-from robocount.llm.queries import GOOD, held_out
+from robocount.llm.queries import GOOD, WORD, held_out
 from robocount.llm.tables import load, saved
 
-#: A document stays after line de-duplication if more than this share of its text does.
-LEAST_LEFT = 0.1
 #: Keys to drop up to this number are broadcast, more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 
@@ -26,10 +24,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; those with next to nothing left go."""
+    """Documents without the passages that earlier ones hold; those with no word left go.
+
+    Any word left may be unique, or belong to the first copy of a passage that was cut from later texts.
+    """
     cut = repeated_lines.delete_repeated_lines(docs)
-    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["past"] - span["first"])
-    kept = cut.where((gone == 0) | F.col("text").isNull() | (F.length("text") > LEAST_LEFT * (F.length("text") + gone)))
+    kept = cut.where((F.size("removed") == 0) | F.col("text").rlike(WORD))
     length = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return kept.withColumn("n_chars", length).select(*docs.columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from robocount.llm.near_copies import near_copies
 from robocount.llm.tables import load, saved
@@ -25,3 +27,13 @@ def test_stages(spark, data_dir):
     assert sum(i in left["quality classifier"] for i in labels if not labels[i]) <= 0.05 * len(labels)
     words = sum(len(t.split()) for t in left["source mix"].values())
     assert docs.agg({"words": "sum"}).first()[0] >= words
+
+
+def test_what_is_left_of_a_repetitive_text_stays(spark):
+    pick = random.Random(3)
+    paragraph, shared, unique = (["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(count)] for count in (80, 2000, 100))
+    texts = [" ".join(paragraph * 20), " ".join(["start", *paragraph, "end"]), " ".join(shared), " ".join(shared + unique), " ".join(shared)]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left[0][:80] == paragraph and left[2] == shared
+    assert left[3][-100:] == unique
