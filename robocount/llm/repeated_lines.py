@@ -1,11 +1,10 @@
 """Line de-duplication by winnowing: passages that an earlier text holds already are deleted.
 
-Hashes are taken of every RUN lines in a row, and every window of WINDOW such hashes gives its smallest
-as a fingerprint. So two texts that share RUN + WINDOW - 1 whole lines in a row share a fingerprint. Fingerprints are grouped, each later place is joined
-with the first, the match is extended line by line both ways, and long enough runs are deleted.
-
-Texts often have few line breaks, and passages are copied into the middle of lines. So a line is folded
-after every word whose hash is a multiple of FOLD: the same passage folds alike wherever it stands.
+Texts often have few line breaks, and passages are copied into the middle of lines. So texts are compared
+as sequences of words, wherever their lines end. Hashes are taken of every RUN words in a row, and every
+window of WINDOW such hashes gives its smallest as a fingerprint. So two texts that share LEAST_WORDS words
+in a row share a fingerprint, whatever the words are. Fingerprints are grouped, each later place is joined
+with the first, the match is extended word by word both ways, and long enough runs are deleted.
 """
 
 from __future__ import annotations
@@ -20,15 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from robocount.llm.tables import saved
-from robocount.llm.words import find_words, hash_runs, mix, pieces, text_buffer
+from robocount.llm.words import find_words, hash_runs, pieces, text_buffer
 
-FOLD, RUN, WINDOW = 4, 3, 3
-#: Words in whole lines that a repeated run needs to be deleted. A passage of 50 words has about 8 more
-#: in the cut lines at its ends.
+#: Words in a row that have to stand in an earlier text to be deleted.
 LEAST_WORDS = 30
-#: Lines that a match is extended by each way. So many hold LEAST_WORDS words, and a longer run has a
-#: fingerprint in every window to be extended from.
+#: Words that are hashed together, and how many such hashes a run of LEAST_WORDS words has.
+RUN = 16
+WINDOW = LEAST_WORDS - RUN + 1
+#: Words that a match is extended by each way. A longer run has a fingerprint in every window to be
+#: extended from.
 REACH = LEAST_WORDS
+#: Matches that are extended together.
+TOGETHER = 10_000
 #: Fingerprints that a task holds before it passes them on.
 BLOCK = 1_000_000
 #: First texts up to this number are found by a broadcast of their keys, more by a shuffle.
@@ -36,42 +38,38 @@ BROADCAST_KEYS = 500_000
 
 
 @dataclass
-class Lines:
-    """Folded lines of one text: hash, number of words, first byte, and the text's end."""
+class Words:
+    """Words of one text: hashes, first bytes, and the text's end."""
 
     hashes: np.ndarray
-    words: np.ndarray
     starts: np.ndarray
     end: int
 
+    def short(self) -> np.ndarray:
+        """Half of each hash, which is enough to extend a match."""
+        return self.hashes.astype(np.uint32)
+
 
-def text_lines(texts: pa.Array) -> Iterator[Lines]:
-    """The lines of each text of a column; blank lines have no part in them."""
+def text_words(texts: pa.Array) -> Iterator[Words]:
+    """The words of each text of a column."""
     data, offsets = text_buffer(texts)
     for first, past in pieces(offsets):
         bounds = offsets[first : past + 1] - offsets[first]
         words, rows, starts = find_words(data, offsets[first : past + 1], False)
-        breaks = np.cumsum(data[offsets[first] : offsets[past]] == 10)[starts]
-        last = words % np.uint64(FOLD) == 0
-        last[:-1] |= breaks[1:] != breaks[:-1]
-        last[rows[1:][rows[1:] > 0] - 1] = True
-        ends = np.flatnonzero(last) + 1
-        begins = np.concatenate([[0], ends[:-1]])[: len(ends)].astype(np.int64)
-        hashes, cuts = hash_runs(words, begins, ends), np.searchsorted(begins, rows)
         for row in range(past - first):
-            own = slice(cuts[row], cuts[row + 1])
-            yield Lines(hashes[own], (ends - begins)[own], starts[begins[own]] - bounds[row], int(bounds[row + 1] - bounds[row]))
+            own = slice(rows[row], rows[row + 1])
+            yield Words(words[own], starts[own] - bounds[row], int(bounds[row + 1] - bounds[row]))
 
 
 def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of a text's line hashes, and the lines at which their runs start.
+    """Fingerprints of a text's word hashes, and the words at which their runs start.
 
-    Of equal hashes in a window the last is taken. Texts of fewer than RUN lines have none.
+    Of equal hashes in a window the last is taken. Texts of fewer than RUN words have none.
     """
     count = len(hashes) - RUN + 1
     if count <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    runs = mix(sum(hashes[i : i + count] * np.uint64(2 * i + 3) for i in range(RUN)))
+    runs = hash_runs(hashes, np.arange(count), np.arange(count) + RUN)
     width = min(WINDOW, count)
     windows = np.lib.stride_tricks.sliding_window_view(runs, width)[:, ::-1]
     places = np.unique(np.arange(len(windows)) + width - 1 - windows.argmin(axis=1))
@@ -96,8 +94,8 @@ def _matches(rows: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(b) for b in blobs)], ["part", *names])
 
         for batch in batches:
-            for key, lines in zip(batch.column(0).to_pylist(), text_lines(batch.column(1)), strict=True):
-                marks, places = fingerprints(lines.hashes)
+            for key, words in zip(batch.column(0).to_pylist(), text_words(batch.column(1)), strict=True):
+                marks, places = fingerprints(words.hashes)
                 held.append((marks, key, places.astype(np.int32)))
                 count += len(places)
                 if count >= BLOCK:
@@ -128,27 +126,38 @@ def _matches(rows: DataFrame) -> DataFrame:
     return shown.repartition("part").mapInArrow(gather, "key long, place int, first_key long, first_place int")
 
 
-def repeated_runs(lines: Lines, matches: list[dict]) -> np.ndarray:
-    """Which lines of a text lie in a run of LEAST_WORDS words or more that stands first elsewhere.
+def _alike(own: np.ndarray, other: np.ndarray, places: np.ndarray, firsts: np.ndarray, way: int) -> np.ndarray:
+    """For each pair of places, how many words beside them are the same, going `way` (-1 or 1), up to REACH."""
+    steps = way * np.arange(1, REACH + 1)
+    here, there = places[:, None] + steps, firsts[:, None] + steps
+    inside = (here >= 0) & (here < len(own)) & (there >= 0) & (there < len(other))
+    same = inside & (own[here.clip(0, len(own) - 1)] == other[there.clip(0, len(other) - 1)])
+    return np.logical_and.accumulate(same, axis=1).sum(axis=1)
+
+
+def repeated_runs(own: np.ndarray, matches: list[dict]) -> np.ndarray:
+    """Which words of a text, given by their hashes, lie in a run of LEAST_WORDS or more that stands first elsewhere.
 
     Each of `matches` has `places` in this text, the `first_places` they match, and the `hashes` of the
-    other text's lines from the one numbered `low` on, or None where that is this text itself, earlier on.
+    other text's words from the one numbered `low` on, or None where that is this text itself, earlier on.
+    Where a run overlaps its own first copy, LEAST_WORDS of that stay.
     """
-    repeated = np.zeros(len(lines.hashes), bool)
-    totals = np.concatenate([[0], np.cumsum(lines.words)])
-    pairs = [(place, first, match) for match in matches for place, first in zip(match["places"], match["first_places"], strict=True)]
-    for place, first, match in sorted(pairs, key=lambda pair: pair[:2]):
-        other = lines.hashes if match["hashes"] is None else match["hashes"]
-        shift = place - first + match["low"]
-        if place >= len(repeated) or repeated[place] or not 0 <= place - shift < len(other):
-            continue
-        low, high = max(0, shift, place - REACH), min(len(repeated), len(other) + shift, place + REACH + 1)
-        differ = np.flatnonzero(lines.hashes[low:high] != other[low - shift : high - shift]) + low
-        after = int(np.searchsorted(differ, place))
-        start, end = int(differ[after - 1]) + 1 if after else low, int(differ[after]) if after < len(differ) else high
-        if start <= place < end and totals[end] - totals[start] >= LEAST_WORDS:
-            repeated[start:end] = True
-    return repeated
+    edges = np.zeros(len(own) + 1, np.int64)
+    for match in matches:
+        other = own if match["hashes"] is None else match["hashes"]
+        all_places, all_firsts = np.array(match["places"], np.int64), np.array(match["first_places"], np.int64) - match["low"]
+        for at in range(0, len(all_places), TOGETHER):
+            places, firsts = all_places[at : at + TOGETHER], all_firsts[at : at + TOGETHER]
+            known = (places < len(own)) & (firsts >= 0) & (firsts < len(other))
+            places, firsts = places[known], firsts[known]
+            starts, ends = places - _alike(own, other, places, firsts, -1), places + 1 + _alike(own, other, places, firsts, 1)
+            long = (own[places] == other[firsts]) & (ends - starts >= LEAST_WORDS)
+            if match["hashes"] is None:
+                starts = np.maximum(starts, starts - places + firsts + LEAST_WORDS)
+                long &= starts < ends
+            np.add.at(edges, starts[long], 1)
+            np.add.at(edges, ends[long], -1)
+    return np.cumsum(edges[:-1]) > 0
 
 
 def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,13 +178,14 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [lines.hashes.tobytes() for lines in text_lines(batch.column(1))]
+            hashes = [words.short().tobytes() for words in text_words(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["first_key", "hashes"])
 
     known = rows.join(firsts, "key").select("key", "text").mapInArrow(describe, "first_key long, hashes binary").distinct()
     low = F.greatest(F.array_min("at.first_place") - REACH, F.lit(0))
-    near = F.substring("hashes", low * 8 + 1, (F.array_max("at.first_place") + REACH + 1 - low) * 8)
-    near_low = F.when(F.col("hashes").isNotNull(), low).otherwise(0)
+    near = F.substring("hashes", low * 4 + 1, (F.array_max("at.first_place") + REACH + 1 - low) * 4)
+    near = F.when(F.col("key") != F.col("first_key"), near)
+    near_low = F.when(near.isNotNull(), low).otherwise(0)
     one = F.struct(F.col("at.place").alias("places"), F.col("at.first_place").alias("first_places"), near.alias("hashes"), near_low.alias("low"))
     matches = matches.join(known, "first_key", "left").groupBy("key").agg(F.collect_list(one).alias("matches"))
     others = [c for c in documents.columns if c != text]
@@ -187,10 +197,10 @@ def delete_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
             texts, matches = batch.column(1), batch.column(2)
             found = np.flatnonzero(matches.is_valid().to_numpy(zero_copy_only=False))
             kept, removed = texts.to_pylist(), [[] for _ in range(batch.num_rows)]
-            for row, lines in zip(found.tolist(), text_lines(texts.take(pa.array(found))), strict=True):
-                known = [m | {"hashes": m["hashes"] and np.frombuffer(m["hashes"], np.uint64)} for m in matches[row].as_py()]
-                same = np.concatenate([[False], repeated_runs(lines, known), [False]])
-                edges, bounds = np.flatnonzero(same[1:] != same[:-1]), np.append(lines.starts, lines.end)
+            for row, words in zip(found.tolist(), text_words(texts.take(pa.array(found))), strict=True):
+                known = [m | {"hashes": m["hashes"] and np.frombuffer(m["hashes"], np.uint32)} for m in matches[row].as_py()]
+                same = np.concatenate([[False], repeated_runs(words.short(), known), [False]])
+                edges, bounds = np.flatnonzero(same[1:] != same[:-1]), np.append(words.starts, words.end)
                 raw, at, parts, points = (kept[row] or "").encode(), 0, [], 0
                 for start, end in zip(bounds[edges[::2]].tolist(), bounds[edges[1::2]].tolist(), strict=True):
                     parts.append(raw[at:start].decode())

@@ -58,3 +58,16 @@ def test_odd_rows(spark):
     (folded,) = (text for key, text in got if key == 5)
     assert folded.startswith(f"{run}\n\n") and len(folded) < len(run) + 200
     assert repeated_lines.delete_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_short_and_monotonous_passages_are_deleted_whole(spark):
+    pick = random.Random(9)
+    passages = [words(pick, pick.choice([30, 51, 60])) for _ in range(400)]
+    rows = [(i, " ".join([*words(pick, 20), *passages[i % 400], *words(pick, 20)])) for i in range(800)]
+    few = [" ".join(pick.choices(["ab", "cd"], k=200)), " ".join(["ab"] * 200)]
+    rows += [(1000 + i, few[i % 2]) for i in range(4)]
+    out = {r.doc_id: r.text for r in repeated_lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == rows[i][1] for i in range(400))
+    assert all(out[i].split() == [*rows[i][1].split()[:20], *rows[i][1].split()[-20:]] for i in range(400, 800))
+    assert out[1000] == few[0] and out[1001].split() == ["ab"] * repeated_lines.LEAST_WORDS
+    assert out[1002] == out[1003] == ""
