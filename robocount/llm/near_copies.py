@@ -65,7 +65,7 @@ def _rows(**columns) -> pa.RecordBatch:
 
 
 def _classes(rows: DataFrame, words: int) -> DataFrame:
-    """(key, size, class) of every text, and (shingle, seen) of those that recur within a block."""
+    """(key, row, size, class) of every text, and (shingle, seen) of those that recur within a block."""
     key = rows.schema["key"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +74,12 @@ def _classes(rows: DataFrame, words: int) -> DataFrame:
         def recurring() -> pa.RecordBatch:
             shingles, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             often = seen >= SEEN
-            blank = pa.nulls(int(often.sum()))
-            columns = [blank.cast(kind), blank.cast(pa.int64()), blank.cast(pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(seen[often])]
-            return pa.RecordBatch.from_arrays(columns, ["key", "size", "class", "shingle", "seen"])
+            count = int(often.sum())
+            blank = pa.nulls(count, pa.int64())
+            columns = [pa.nulls(count, kind), blank, blank, blank, pa.array(shingles[often].view(np.int64)), pa.array(seen[often])]
+            return pa.RecordBatch.from_arrays(columns, names)
 
-        kind = pa.int64()
+        kind, names = pa.int64(), ["key", "row", "size", "class", "shingle", "seen"]
         for batch in batches:
             kind, sizes, classes = batch.column(0).type, [], []
             for _, shingles in _sets(batch, words):
@@ -90,12 +91,12 @@ def _classes(rows: DataFrame, words: int) -> DataFrame:
                     yield recurring()
                     held, count = [], 0
             blank = pa.nulls(batch.num_rows, pa.int64())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), blank, blank]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "class", "shingle", "seen"])
+            columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), blank, blank]
+            yield pa.RecordBatch.from_arrays(columns, names)
         if held:
             yield recurring()
 
-    return rows.mapInArrow(describe, f"key {key}, size long, class long, shingle long, seen long")
+    return rows.mapInArrow(describe, f"key {key}, row long, size long, class long, shingle long, seen long")
 
 
 def _common(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -332,17 +333,19 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame, words:
 
     cells = saved(pairs.mapInArrow(deal, "class long, cell long, partners array<long>"), "pairs")
     wanted = cells.mapInArrow(members, "cell long, class long").groupBy("class").agg(F.collect_set("cell").alias("cells"))
-    wanted = saved(wanted.join(classes, "class").select("key", "class", "cells"), "wanted")
+    wanted = saved(wanted.join(classes, "class").select("row", "class", "cells"), "wanted")
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    texts = documents.join(wanted, "key").select("text", "class", "cells")
+    texts = documents.join(wanted, "row").select("text", "class", "cells")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()  # rows equal in key and text share a number, and one of them is enough
         for batch in batches:
             names, cells = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             held, size = [], 0
             for row, shingles in _sets(batch, words, 0):
-                if len(shingles) and _class_of(shingles) == names[row]:
+                if len(shingles) and names[row] not in sent and _class_of(shingles) == names[row]:
+                    sent.add(names[row])
                     held += [(cell, names[row], shingles.tobytes()) for cell in cells[row]]
                     size += len(shingles) * len(cells[row])
                 if size >= BLOCK:
@@ -386,12 +389,13 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, key: st
     A text's set holds its distinct runs of `words` words, A-Z lower-cased, or all its words if they are
     fewer. Two texts link when 100 times the intersection reaches `percent` times the union; components
     follow links any number of steps. Null texts and texts without words link with nothing and are their
-    own components. A null key names no component, but its row gets that of an equal text. Rows come
+    own components. A null key names no component, but its row links like any other. Rows come
     back one for one, repeated ones too; other columns are ignored, whatever their names.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    rows = rows.withColumn("row", F.xxhash64("key", "text"))  # never null, so that any row's text can be fetched
     found = saved(_classes(rows, words), "classes")
-    classes = found.where("size > 0 and key is not null").groupBy("class").agg(F.min("key").alias("key"))
+    classes = found.where("size > 0").groupBy("class").agg(F.min("key").alias("key"), F.min("row").alias("row"))
     classes = saved(classes, "class-keys")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = saved(_shared(_postings(rows, words, percent, _common(found), parts)), "shared-shingles")

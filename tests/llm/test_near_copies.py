@@ -67,6 +67,13 @@ def test_odd_rows(spark):
     assert near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
 
 
+def test_near_copies_without_a_key(spark):
+    text = [str(i * i) for i in range(200)]
+    rows = [(None, " ".join(text)), (5, " ".join([*text, "end"])), (4, " ".join(["start", *text])), (None, "alone here"), (None, "alone here")]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.component_id for r in found), key=str) == [4, 4, 4, None, None]
+
+
 def test_components_of_a_long_path(spark):
     order = list(range(200))
     random.Random(1).shuffle(order)
