@@ -17,7 +17,7 @@ from robocount.llm import (
     top_inner_products,
     url_filter,
 )
-from robocount.llm.tables import load
+from robocount.llm.tables import load, saved
 
 
 def joined_spans(spans: Column) -> Column:
@@ -118,6 +118,16 @@ def deleted_repeats(spark: SparkSession, root: str) -> DataFrame:
     return repeated_lines.delete_repeated_lines(documents)
 
 
+#: Texts with a near copy up to this number are found by a broadcast of their hashes, more by a shuffle.
+BROADCAST_KEYS = 500_000
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences of up to 1,024 words."""
-    return packing.pack_documents(load(spark, root, "documents"), capacity=1024)
+    """All documents packed into training sequences of up to 1,024 words, near copies in different ones."""
+    documents = load(spark, root, "documents").select("doc_id", "text", "source", F.xxhash64("text").alias("text_hash"))
+    found = near_copies.near_copies(documents, key="text_hash").where("text_hash != component_id")
+    found = saved(found.select("text_hash", "component_id").distinct(), "near-copy-texts")
+    if found.count() <= BROADCAST_KEYS:
+        found = F.broadcast(found)
+    clustered = documents.join(found, "text_hash", "left").withColumn("cluster", F.coalesce("component_id", "text_hash"))
+    return packing.pack_documents(clustered, capacity=1024, cluster="cluster")

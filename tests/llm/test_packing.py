@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from robocount.llm import packing
+from robocount.llm import packing, queries
 
 
 def test_best_fit_keeps_its_rules():
@@ -47,3 +47,13 @@ def test_every_word_is_packed_once(spark):
     assert pieces[None] == [(0, ["x", "y"])] * 2
     assert len({r.sequence_id for r in out}) == len(out)
     assert packing.pack_documents(documents.limit(0)).count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    texts = [" ".join(f"w{i}.{k}" for k in range(60)) for i in range(6)]
+    rows = [(2 * i + k, text + " end" * k, f"source {2 * i + k}") for i, text in enumerate(texts) for k in range(2)]
+    rows += [(None, texts[0] + " more", "source x"), (None, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = [r.text.split() for r in queries.packed_sequences(spark, str(tmp_path)).collect()]
+    assert sum(map(len, packed)) == sum(len((text or "").split()) for _, text, _ in rows)
+    assert all(words.count(f"w{i}.0") <= 1 for words in packed for i in range(6))
