@@ -35,15 +35,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near copies, the one with the smallest id."""
-    found = saved(near_copies.near_copies(docs), "components")
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    size = found.agg(F.count("doc_id").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
-    if size["rows"] > size["ids"]:
-        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """One document of each component of near copies, the one with the smallest id.
+
+    Ids may be null or repeat, so a document is known by its id and text.
+    """
+    columns = docs.columns
+    docs = docs.withColumn("name", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")))
+    found = saved(near_copies.near_copies(docs, key="name"), "components")
+    copies = found.where("name != component_id").select("name").distinct()
+    size = found.agg(F.count("name").alias("rows"), F.count_distinct("name").alias("names")).first()
+    if size["rows"] > size["names"]:
+        docs = docs.dropDuplicates(["name"])
     if copies.count() <= BROADCAST_KEYS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "name", "left_anti").select(*columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,3 +37,12 @@ def test_what_is_left_of_a_repetitive_text_stays(spark):
     left = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert left[0][:80] == paragraph and left[2] == shared
     assert left[3][-100:] == unique
+
+
+def test_different_texts_of_one_id_stay(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, one), (2, one + " end"), (2, other), (2, other), (None, third), (None, third + " end"), (None, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text[:2] for r in left) == ["a0", "b0", "c0"]
+    assert {(1, one), (2, other)} < {tuple(r) for r in left}
