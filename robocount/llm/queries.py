@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from robocount.llm import (
+    balanced_packing,
+    collocations,
     mixing,
     near_copies,
     near_vectors,
@@ -131,3 +135,18 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
         found = F.broadcast(found)
     clustered = documents.join(found, "text_hash", "left").withColumn("cluster", F.coalesce("component_id", "text_hash"))
     return packing.pack_documents(clustered, capacity=1024, cluster="cluster")
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.mine_collocations(load(spark, root, "documents"), least=10, best=2000)
+
+
+def balanced_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens of about equal cost.
+
+    `tokenizer` is a tokenizer's JSON file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = balanced_packing.pack_tokens(load(spark, root, "documents"), tokenizer, capacity=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -59,11 +59,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of about PIECE_BYTES of text, one row at least."""
+def pieces(offsets: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about `size` bytes of text, one row at least."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        end = int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         end = min(max(end, row + 1), rows)
         yield row, end
         row = end
@@ -104,6 +104,16 @@ def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(_WORD_INVERSE, len(values) + 1)[starts])
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A hash of every string as a whole."""
+    data, offsets = text_buffer(strings)
+    parts = [np.zeros(0, np.uint64)]
+    for first, past in pieces(offsets):
+        at = offsets[first : past + 1] - offsets[first]
+        parts.append(hash_runs(_CODES[data[offsets[first] : offsets[past]]], at[:-1], at[1:]))
+    return np.concatenate(parts)
+
+
 def shingle_sets(words: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Each row's sorted distinct shingle hashes.
 
