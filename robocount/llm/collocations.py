@@ -24,7 +24,7 @@ from robocount.llm.words import hash_runs, hash_strings, mix, pieces, text_buffe
 PIECE_ENDS, BETWEEN_WORDS = b".,;:!?\n\v\f\r", b" \t"
 
 #: Text whose phrases are counted at once in a task, in bytes.
-WINDOW_BYTES = 1 << 24
+WINDOW_BYTES = 1 << 22
 
 #: Size of the bitmap of frequent phrases. Were it full, more phrases would be counted, with the same result.
 BITS = 1 << 27
@@ -52,7 +52,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
     strings = strings.dictionary_encode()  # words take turns with what lies between them
     starts = bounds[::2]
     words = strings.indices.to_numpy()[::2].astype(np.int64)
-    return strings.dictionary, words, np.searchsorted(offsets, starts, "right") - 1, np.cumsum(_ENDS[data])[starts]
+    return strings.dictionary, words, np.searchsorted(offsets, starts, "right") - 1, np.searchsorted(np.flatnonzero(_ENDS[data]), starts)
 
 
 def phrase_bits(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, langs: np.ndarray) -> np.ndarray:
