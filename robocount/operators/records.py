@@ -24,8 +24,8 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RID)
 
 
-def typed_responses(records: DataFrame) -> DataFrame:
-    """Response records typed, without removing copies.
+def typed_responses(records: DataFrame, also=()) -> DataFrame:
+    """Response records typed, without removing copies; columns named in ``also`` are kept.
 
     ``fetched_at`` comes from ``warc_date``, ``http_code`` from the status
     line of ``http_head`` and ``domain`` from ``target_uri``; each is null
@@ -39,6 +39,7 @@ def typed_responses(records: DataFrame) -> DataFrame:
         "target_uri",
         target_domain("target_uri").alias("domain"),
         F.col("payload").alias("body"),
+        *also,
     )
 
 

@@ -125,17 +125,20 @@ def _from_first(start: Column, end: Column, first: Column) -> Column:
     return F.when(first > 0, F.greatest(F.lit(0), end - F.greatest(start, first - 1) + 1)).otherwise(F.lit(0))
 
 
-def rule_counts(responses: DataFrame, sticky: bool = False) -> DataFrame:
+def rule_counts(responses: DataFrame, sticky: bool = False, also=()) -> DataFrame:
     """Count ``Allow`` and ``Disallow`` lines per response and agent.
 
     ``sticky=True`` gives the counts of the original code, where a rule kind
     once seen counts again on every later directive of the response.
 
+    Columns named in ``also`` are kept; they must be equal in all copies.
+
     ``responses`` has the columns of :func:`~robocount.operators.records.typed_responses`;
     copies of a response may be present and count once. The counting runs
     inside each row; the only shuffle is on the response and agent, after the
     body has been reduced to per-block counts.
     """
+    columns = [*RESPONSE_COLUMNS, *also]
     error_block = F.array(
         F.struct(
             F.lit(0).alias("block"),
@@ -147,22 +150,22 @@ def rule_counts(responses: DataFrame, sticky: bool = False) -> DataFrame:
     # The directive array is computed once per row in its own projection, so
     # the per-block lambdas below only reference it.
     parsed = responses.select(
-        *RESPONSE_COLUMNS,
+        *columns,
         F.coalesce(_directive_array(_ok_text()), F.array()).alias("_directives"),
     )
     blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"), sticky)).otherwise(error_block)
-    exploded = parsed.select(*RESPONSE_COLUMNS, F.explode(blocks).alias("b")).select(
-        *RESPONSE_COLUMNS, "b.*"
+    exploded = parsed.select(*columns, F.explode(blocks).alias("b")).select(
+        *columns, "b.*"
     )
     # Copies of a response give identical block rows. Collecting the set of
     # blocks per (response, agent) drops them in the map-side partial
     # aggregate, so even a record copied millions of times sends only a few
     # rows per map task through the one shuffle.
-    per_agent = exploded.groupBy(*RESPONSE_COLUMNS, "user_agent").agg(
+    per_agent = exploded.groupBy(*columns, "user_agent").agg(
         F.collect_set(F.struct("block", "disallow_cnt", "allow_cnt")).alias("_blocks")
     )
     return per_agent.select(
-        *RESPONSE_COLUMNS,
+        *columns,
         "user_agent",
         _sum_field("_blocks", "disallow_cnt").alias("disallow_cnt"),
         _sum_field("_blocks", "allow_cnt").alias("allow_cnt"),

@@ -99,10 +99,10 @@ def write_rules(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return read_rules(spark, out)
 
 
-def compact_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The stored rows written to a fresh store, compacted and read back."""
+def compact_rules(spark: SparkSession, root: str, out: str | None = None, rows_per_file: int = 5) -> DataFrame:
+    """The stored rows written to a fresh store in small files, compacted and read back."""
     out = out or scratch_dir(spark, "compact")
-    write_store(_stored(spark, root), out)
+    write_store(_stored(spark, root), out, rows_per_file=rows_per_file)
     compact_store(spark, out)
     return read_rules(spark, out)
 

@@ -1,7 +1,8 @@
 """The daily batch jobs: archives in, rule rows and statistics out.
 
-A store folder ``out`` holds ``rules/`` (the partitioned rule rows) and
-``statistics/`` (the CSV ledger). Every job writes rules first and
+A store folder ``out`` holds ``rules/`` (the partitioned rule rows),
+``damaged/`` (records that could not be counted) and ``statistics/`` (the CSV
+ledger). Every job writes rules first and
 statistics last: a stop between the two leaves the archive out of the
 ledger, so the next run processes it again and its rule partitions are
 replaced, giving the output of a clean run. One writer per store is
@@ -16,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from robocount.functions import resolve_run_date
+from robocount.functions import archive_key, archive_url, fetch_date, resolve_run_date
 from robocount.operators.archives import next_archives, pending_archives
 from robocount.operators.records import typed_responses
 from robocount.operators.robots import rule_counts, to_rules
 from robocount.operators.stats import daily_statistics, stored_statistics
-from robocount.schemas import DAILY_STATISTICS, STATISTICS_COLUMNS, with_fields
+from robocount.schemas import DAILY_STATISTICS, DAMAGED_RECORDS, RULES_COLUMNS, STATISTICS_COLUMNS, with_fields
 from robocount.session import scratch_dir
-from robocount.sinks.store import write_rules, write_statistics
+from robocount.sinks.store import write_partitions, write_rules, write_statistics
+from robocount.sources.fetch import fetch_archives
 from robocount.sources.ledger import path_exists, read_statistics
 from robocount.sources.listing import listed_archives
-from robocount.sources.rules import on_dates, read_archive_rules, read_rules
+from robocount.sources.partitions import all_partitions
+from robocount.sources.rules import read_rules, stored_dates
 from robocount.sources.warc import named_archives, scan_archives, scanned_to_records
 
 log = logging.getLogger(__name__)
@@ -44,6 +47,10 @@ def statistics_path(out: str) -> str:
     return f"{out.rstrip('/')}/statistics"
 
 
+def damaged_path(out: str) -> str:
+    return f"{out.rstrip('/')}/damaged"
+
+
 def failures_path(out: str) -> str:
     return f"{out.rstrip('/')}/failures"
 
@@ -96,8 +103,10 @@ def run_archives(
     """Take archive files to stored rules and ledger statistics.
 
     ``archives`` is a ``binaryFile`` read, or has ``file_name`` and
-    ``content``. Each archive is scanned once. Archives already in the ledger, under any run
-    date, are skipped unless ``overwrite``. Returns the statistics rows the
+    ``content``. Each archive is scanned once; records that are cut short or
+    unreadable aren't counted but kept with their error (see
+    :func:`~robocount.sources.rules.read_damaged_records`). Archives already in
+    the ledger, under any run date, are skipped unless ``overwrite``. Returns the statistics rows the
     run added, read back from the ledger: one per archive and fetch date,
     and one row of zeros with a null date for an archive without a counted
     response.
@@ -112,8 +121,10 @@ def run_archives(
         return read_statistics(spark, statistics_path(out)).limit(0)
     chosen = _with_names(archives, names, count)
     records = scanned_to_records(scan_archives(chosen, mode=mode))
-    rules = _written_once(extract_rules(records, run_date), "rules")
-    write_rules(rules, rules_path(out), replace_archives=names, spark=spark)
+    scanned = _written_once(_rules_and_damage(records, run_date), "scanned")
+    rules = scanned.where("error IS NULL").select(*RULES_COLUMNS)
+    write_partitions(scanned.where("error IS NOT NULL").select(*DAMAGED_RECORDS.names), damaged_path(out), names)
+    write_rules(rules, rules_path(out), replace_archives=names)
     stats = stored_statistics(rules)
     empty = names.join(stats.select("file_name").distinct(), "file_name", "left_anti").select(
         F.lit(None).cast("date").alias("date"),
@@ -126,6 +137,72 @@ def run_archives(
     return added.join(names, "file_name", "left_semi").select(*STATISTICS_COLUMNS)
 
 
+def _rules_and_damage(records: DataFrame, run_date: str) -> DataFrame:
+    """Stored rule rows, and one row with an ``error`` for each damaged record, from one scan."""
+    damaged = F.col("error").isNotNull()
+    marked = records.withColumns(
+        {
+            "record_type": F.when(damaged, F.col("warc_type")),
+            "warc_type": F.when(damaged, F.lit("response")).otherwise(F.col("warc_type")),
+            # Without a status its body isn't read, and the record gives a single row.
+            "http_head": F.when(~damaged, F.col("http_head")),
+        }
+    )
+    also = ["record_type", "error"]
+    counts = rule_counts(typed_responses(marked, also), also=also)
+    return counts.withColumns({"run_date": F.lit(run_date), "fetch_date": fetch_date("fetched_at")})
+
+
+def ingest_archive_urls(
+    spark: SparkSession,
+    listing: DataFrame,
+    base_url: str,
+    out: str,
+    run_date: str | None = None,
+    overwrite: bool = False,
+    timeout: float = 60.0,
+) -> DataFrame:
+    """Download the archives of a listing by URL, store their rules and report on each.
+
+    An archive's URL is ``base_url`` and its key without the bucket. Returns one row per key with
+    its ``status``: ``skipped`` if the ledger has its file name, unless
+    ``overwrite``, or if a lesser key has the same name; ``failed`` with the
+    ``error`` if the download failed; else ``stored``. Only stored archives
+    have ``responses`` (whole response records), ``rule_rows`` (now stored) and
+    ``damaged`` (whether any record was cut short or unreadable), and only they
+    change the store. Downloads land in the shared scratch folder.
+    """
+    run_date = resolve_run_date(run_date)
+    listed = listed_archives(listing).select("path", "file_name")
+    least = listed.groupBy("file_name").agg(F.min("path").alias("path"))
+    ledger = read_statistics(spark, statistics_path(out))
+    chosen = pending_archives(least, ledger, overwrite=overwrite).withColumn("url", archive_url(base_url, archive_key(F.col("path"))))
+    chosen = _written_once(chosen.select("path", "file_name", "url"), "chosen")
+    landing = scratch_dir(spark, "landing")
+    fetched = _written_once(fetch_archives(chosen, landing, timeout).select("url", "error"), "fetched")
+    outcomes = chosen.join(fetched, "url")
+    landed = outcomes.where("error IS NULL").select("file_name")
+    schema = "file_name string, responses bigint, rule_rows bigint, damaged boolean"
+    stored = spark.createDataFrame([], schema)
+    if not landed.isEmpty():
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+        added = run_archives(spark, files, out, run_date, overwrite=True)
+        responses = added.groupBy("file_name").agg(F.sum(F.col("total_errors") + F.col("total_ok")).alias("responses"))
+        rows, damaged = (
+            all_partitions(spark, place).where("live").groupBy("file_name").agg(F.sum("rows").alias("rows"))
+            for place in (rules_path(out), damaged_path(out))
+        )
+        stored = responses.join(rows.withColumnRenamed("rows", "rule_rows"), "file_name", "left").join(damaged, "file_name", "left")
+        counted = F.coalesce("rule_rows", F.lit(0).cast("bigint")).alias("rule_rows")
+        stored = stored.select("file_name", "responses", counted, F.col("rows").isNotNull().alias("damaged"))
+    reported = outcomes.select("path", "error", F.lit(True).alias("tried")).join(listed, "path", "right")
+    status = F.when(F.col("tried").isNull(), "skipped").when(F.col("error").isNotNull(), "failed").otherwise("stored")
+    reported = reported.select("path", "file_name", status.alias("status"), "error")
+    done = stored.withColumn("status", F.lit("stored"))
+    report = reported.join(done, ["file_name", "status"], "left")
+    return _written_once(report.select("path", "file_name", "status", "responses", "rule_rows", "damaged", "error"), "report")
+
+
 def run_incremental(
     spark: SparkSession,
     listing: DataFrame,
@@ -188,7 +265,7 @@ def rerun_with_overwrite(
     count = names.count()
     chosen = _with_names(records, names, count)
     rules = _written_once(extract_rules(chosen, run_date), "rules")
-    write_rules(rules, rules_path(out), replace_archives=names, spark=spark)
+    write_rules(rules, rules_path(out), replace_archives=names)
     write_statistics(stored_statistics(rules), statistics_path(out))
     return read_rules(spark, rules_path(out))
 
@@ -216,27 +293,27 @@ def read_daily_statistics(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(daily_path(out)).where("total_ok IS NOT NULL").select(*columns)
 
 
-def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame) -> DataFrame:
+def refresh_daily_statistics(spark: SparkSession, out: str, new_rules: DataFrame, archives: DataFrame | None = None) -> DataFrame:
     """Store new archives' rule rows and recompute only the dates they affect.
 
-    The new rows replace every stored row of their archives. A date is
-    affected when a new row falls on it or a replaced row did; its totals
+    The new rows replace every stored row of their archives, and of
+    ``archives`` (a DataFrame of ``file_name``), which may have no new row. A
+    date is affected when a new row falls on it or a replaced row did; its totals
     are recounted over all archives' stored rows of that date (distinct
     agents are never summed across archives), and it goes when no row is left
     on it. Other dates keep their stored values. Returns all per-date
     statistics.
     """
     new_rules = _written_once(new_rules, "new-rules")
-    location = scratch_dir(spark, "affected")
-    names_location = scratch_dir(spark, "archives")
-    new_rules.select("file_name").distinct().write.parquet(names_location)
-    names = spark.read.parquet(names_location)
-    old_dates = read_archive_rules(spark, rules_path(out), names).select("fetch_date")
-    new_rules.select("fetch_date").unionByName(old_dates).distinct().write.parquet(location)
-    affected = spark.read.parquet(location)
-    write_rules(new_rules, rules_path(out), replace_archives=names, spark=spark)
+    names = new_rules.select("file_name")
+    if archives is not None:
+        names = names.unionByName(archives.select("file_name"))
+    names = _written_once(names.distinct(), "archives")
+    affected = new_rules.select("fetch_date").unionByName(stored_dates(spark, rules_path(out), names))
+    affected = _written_once(affected.distinct(), "affected")
+    write_rules(new_rules, rules_path(out), replace_archives=names)
     dates = [row["fetch_date"] for row in affected.collect()]  # one row a day
-    touched = read_rules(spark, rules_path(out)).where(on_dates(dates))
+    touched = read_rules(spark, rules_path(out), dates=dates)
     stats = _written_once(daily_statistics(touched.dropDuplicates(), by=(), date=F.col("fetch_date")), "dates")
     # A date without rows is overwritten by a row without totals, which readers leave out.
     gone = affected.select(F.col("fetch_date").alias("date")).join(stats, "date", "left_anti").where("date IS NOT NULL")

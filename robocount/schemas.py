@@ -6,6 +6,7 @@ run date stays text and a fetch time stays a zone-less timestamp holding UTC.
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -121,6 +122,27 @@ RULE_VALUES = _struct(
     ("fetch_date", DateType()),
 )
 
+# Partitions of a store, as its snapshots list them.
+PARTITIONS = _struct(
+    ("fetch_date", DateType()),
+    ("file_name", StringType()),
+    ("version", LongType()),
+    ("files", LongType()),
+    ("rows", LongType()),
+    ("live", BooleanType()),
+)
+
+# Archive records that were cut short or could not be read.
+DAMAGED_RECORDS = _struct(
+    ("file_name", StringType()),
+    ("record_index", LongType()),
+    ("record_type", StringType()),
+    ("target_uri", StringType()),
+    ("error", StringType()),
+    ("run_date", StringType()),
+    ("fetch_date", DateType()),
+)
+
 PUBLIC_RULE_COLUMNS = [
     "fetched_at",
     "http_code",

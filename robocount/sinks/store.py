@@ -1,9 +1,10 @@
 """Writing the rule store and the statistics ledger.
 
-Rule rows are gzip Parquet partitioned by ``fetch_date`` and ``file_name``:
-a date-range read lists only its dates, and a rerun of an archive replaces
-only that archive's partitions (dynamic partition overwrite), never another
-archive's rows under the same date.
+Rule rows are gzip Parquet in one folder for each fetch date and archive, so a
+date-range read opens only its dates. Every write is a new version of the
+store (see :mod:`robocount.sources.partitions`): readers see the old rows until
+it is complete, then the new ones, and a rerun of an archive replaces that
+archive's rows alone.
 
 The ledger is CSV with one header per file, one folder per run date and one
 file per archive inside it, so rewriting an archive's statistics for a run
@@ -12,91 +13,74 @@ date replaces them instead of appending a second copy.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from robocount.schemas import RULES, RULES_COLUMNS, STATISTICS_COLUMNS
-from robocount.session import scratch_dir
-from robocount.sources.ledger import read_statistics
-from robocount.sources.rules import read_archive_rules
+from robocount.schemas import PARTITIONS, RULES, RULES_COLUMNS, STATISTICS_COLUMNS
+from robocount.sources import partitions as stored
+from robocount.sources.partitions import PARTITION_COLUMNS
 
-RULE_PARTITIONS = ["fetch_date", "file_name"]
 LEDGER_PARTITIONS = ["p_run_date", "p_file_name"]
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def _superseded_partitions(spark: SparkSession, rules: DataFrame, path: str, archives: DataFrame) -> DataFrame:
-    """Marker rows for stored partitions of ``archives`` that ``rules`` no longer fill.
-
-    The partition list is written to the shared scratch folder first, so the
-    write below does not read the folder it overwrites.
-    """
-    old = read_archive_rules(spark, path, archives).select(*RULE_PARTITIONS).distinct()
-    new = rules.select(*RULE_PARTITIONS).distinct()
-    stale = old.join(new, [old.fetch_date.eqNullSafe(new.fetch_date), old.file_name == new.file_name], "left_anti")
-    location = scratch_dir(spark, "superseded")
-    stale.write.parquet(location)
-    fixed = spark.read.parquet(location)
-    return fixed.select(
-        *[
-            F.col(c) if c in RULE_PARTITIONS else F.lit(None).cast(RULES[c].dataType).alias(c)
-            for c in RULES_COLUMNS
-        ]
-    )
-
-
-def write_rules(
-    rules: DataFrame,
-    path: str,
-    replace_archives: DataFrame | None = None,
-    spark: SparkSession | None = None,
-) -> None:
-    """Store rule rows as gzip Parquet partitioned by fetch date and archive.
+def write_partitions(rows: DataFrame, path: str, archives: DataFrame | None = None, order=("record_index",), rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Add a version to the store at ``path`` that holds ``rows``.
 
-    Partitions present in ``rules`` are replaced; every other partition is
-    left as it is. With ``replace_archives`` (a DataFrame of ``file_name``),
-    stored partitions of those archives that ``rules`` does not fill are
-    overwritten with one marker row, which :func:`read_rules` drops, so no
-    old row of a replaced archive stays visible.
+    The rows replace the stored partitions of their fetch dates and archives,
+    and all other partitions of ``archives`` (a DataFrame of ``file_name``).
 
     A rebalance on the partition columns lets adaptive execution split a
     large archive-date across tasks and merge small ones, so each partition
     gets few, large files.
     """
-    rows = rules.select(*RULES_COLUMNS)
-    if replace_archives is not None:
-        spark = spark or rules.sparkSession
-        rows = rows.unionByName(_superseded_partitions(spark, rows, path, replace_archives))
+    spark = rows.sparkSession
+    version = stored.next_version(spark, path)
+    location = f"{stored.data_path(path)}/version={version}"
     (
-        rows.hint("rebalance", *RULE_PARTITIONS)
-        .sortWithinPartitions(*RULE_PARTITIONS, "record_index")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.hint("rebalance", *PARTITION_COLUMNS)
+        .sortWithinPartitions(*PARTITION_COLUMNS, *order)
+        .write.mode("errorifexists")
         .option("compression", "gzip")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(*RULE_PARTITIONS)
-        .parquet(path)
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(location)
+    )
+    written = spark.read.schema(rows.schema).parquet(location)  # only the files' row counts are read
+    added = written.groupBy(*PARTITION_COLUMNS).agg(
+        F.lit(version).cast("long").alias("version"),
+        F.count_distinct("_metadata.file_path").alias("files"),
+        F.count(F.lit(1)).alias("rows"),
+        F.lit(True).alias("live"),
     )
+    _switch(spark, path, version, added, archives)
 
 
-def write_rule_values(values: DataFrame, path: str) -> None:
-    """Store rule values as gzip Parquet partitioned by fetch date and archive.
+def _switch(spark: SparkSession, path: str, version: int, added: DataFrame, archives: DataFrame | None) -> None:
+    """Write the snapshot that makes the partitions ``added`` current."""
+    before = stored.all_partitions(spark, path)
+    new = added.select(*PARTITION_COLUMNS, F.lit(True).alias("renewed"))
+    after = before.join(new, stored.same_partition(before, new), "left").select(before["*"], "renewed")
+    if archives is not None:
+        after = after.join(archives.select("file_name").distinct().withColumn("replaced", F.lit(True)), "file_name", "left")
+        after = after.withColumn("renewed", F.coalesce("renewed", "replaced"))
+    after = after.withColumn("live", F.col("live") & F.col("renewed").isNull())
+    listed = after.select(*PARTITIONS.names).unionByName(added)
+    listed.repartitionByRange("fetch_date").sortWithinPartitions("fetch_date").write.parquet(stored.snapshot_path(path, version))
+
 
-    An archive's records never change, so writing it again fills and
-    replaces the same partitions; those of other archives stay.
+def write_rules(rules: DataFrame, path: str, replace_archives: DataFrame | None = None, rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
+    """Store rule rows as gzip Parquet by fetch date and archive.
+
+    Partitions present in ``rules`` are replaced, and with ``replace_archives``
+    (a DataFrame of ``file_name``) every stored row of those archives is.
     """
-    (
-        values.hint("rebalance", *RULE_PARTITIONS)
-        .sortWithinPartitions(*RULE_PARTITIONS, "record_index", "pos")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(*RULE_PARTITIONS)
-        .parquet(path)
-    )
+    write_partitions(rules.select(*RULES_COLUMNS), path, replace_archives, rows_per_file=rows_per_file)
+
+
+def write_rule_values(values: DataFrame, path: str) -> None:
+    """Store rule values by fetch date and archive; those of other archives stay."""
+    write_partitions(values, path, order=("record_index", "pos"))
 
 
 def write_statistics(stats: DataFrame, path: str) -> None:
@@ -120,70 +104,20 @@ def write_statistics(stats: DataFrame, path: str) -> None:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
-
-
 def compact_rules(spark: SparkSession, path: str, max_files: int = 1) -> int:
-    """Rewrite partitions holding more than ``max_files`` files into few files.
+    """Rewrite partitions of more than ``max_files`` files into few files.
 
-    Returns the number of partitions compacted. Other partitions are not
-    touched. Each compacted partition is written beside the store, then
-    swapped in with two directory renames, so its rows are never doubled or
-    lost; readers listing the partition in the instant between the renames
-    can miss it, which only a table format with atomic commits avoids.
+    Returns the number of partitions compacted. The others are neither read
+    nor written. A compaction that is stopped leaves the store as it was, and
+    readers that began before it ended go on with the old files.
     """
-    root = path.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select(F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("dir"))
-        .groupBy("dir")
-        .count()
-        .where(F.col("count") > max_files)
-    )
-    prefix_len = len(spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath())
-    crowded = [r["dir"] for r in files.collect()]
-    if not crowded:
-        return 0
-    fs, _ = _fs(spark, root)
-    relative = []
-    for d in crowded:
-        rel = spark._jvm.org.apache.hadoop.fs.Path(d).toUri().getPath()[prefix_len:].lstrip("/")
-        relative.append(rel)
-    token = uuid.uuid4().hex
-    staging = f"{root}/_compaction-{token}"
-    retired = f"{root}/_retired-{token}"
-    locations = [f"{root}/{rel}" for rel in relative]
-    rows = spark.read.schema(RULES).option("basePath", root).parquet(*locations)
-    (
-        rows.select(*RULES_COLUMNS)
-        # As in write_rules: adaptive execution may split a hot partition
-        # over tasks (a few large files) instead of one task writing it all.
-        .hint("rebalance", *RULE_PARTITIONS)
-        .sortWithinPartitions(*RULE_PARTITIONS, "record_index")
-        .write.mode("errorifexists")
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(*RULE_PARTITIONS)
-        .parquet(staging)
-    )
-    jpath = spark._jvm.org.apache.hadoop.fs.Path
-    for rel in relative:
-        fresh = jpath(f"{staging}/{rel}")
-        if not fs.exists(fresh):
-            continue
-        old = jpath(f"{root}/{rel}")
-        aside = jpath(f"{retired}/{rel}")
-        fs.mkdirs(aside.getParent())
-        fs.rename(old, aside)
-        fs.rename(fresh, old)
-    fs.delete(jpath(staging), True)
-    fs.delete(jpath(retired), True)
-    return len(relative)
-
-
-__all__ = ["compact_rules", "read_statistics", "write_rules", "write_statistics"]
+    needed = F.ceil(F.col("rows") / MAX_ROWS_PER_FILE)  # a large partition keeps several files
+    crowded = F.col("live") & (F.col("files") > F.greatest(F.lit(max_files), needed))
+    listed = stored.all_partitions(spark, path)
+    count = listed.where(crowded).count()
+    if count:
+        write_partitions(stored.read_partitions(spark, path, RULES, listed, crowded), path)
+    return count
+
+
+__all__ = ["compact_rules", "write_partitions", "write_rule_values", "write_rules", "write_statistics"]

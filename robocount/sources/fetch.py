@@ -15,7 +15,7 @@ FETCH_RESULT = "url string, path string, file_name string, length bigint, error
 
 
 def fetch_archives(urls: DataFrame, dest: str, timeout: float = 60.0, parallelism: int | None = None) -> DataFrame:
-    """Copy each URL of ``urls`` (column ``url``) into folder ``dest``.
+    """Copy each URL of ``urls`` (column ``url``) into a folder of its own in ``dest``.
 
     URLs are dealt over ``parallelism`` tasks (by default one per core), each
     downloading one at a time. Returns

@@ -5,6 +5,7 @@ Pickled by value, so executors need no copy of the package.
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 import urllib.request
 import uuid
@@ -24,12 +25,14 @@ RESULT_SCHEMA = pa.schema(
 
 
 def copy_one(url: str, dest: str, timeout: float):
-    """Copy ``url`` to ``dest``/<name>; returns (path, length, error).
+    """Copy ``url`` to ``dest``/<digest of the URL>/<name>; returns (path, length, error).
 
-    The bytes go to a temporary name first and are renamed when complete,
-    so a retried task never leaves a partial archive under the final name.
+    Archives of equal names thus land apart. The bytes go to a temporary name
+    first and are renamed when complete, so a retried task never leaves a
+    partial archive under the final name.
     """
     name = url.rstrip("/").rsplit("/", 1)[-1]
+    dest = f"{dest.rstrip('/')}/{hashlib.sha256(url.encode()).hexdigest()[:32]}"
     fs, base = pafs.FileSystem.from_uri(dest)
     final = f"{base.rstrip('/')}/{name}"
     partial = f"{base.rstrip('/')}/.{name}.{uuid.uuid4().hex}.part"

@@ -6,60 +6,54 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from robocount.schemas import RULE_VALUES, RULES, RULES_COLUMNS
-from robocount.sources.ledger import path_exists
+from robocount.schemas import DAMAGED_RECORDS, RULE_VALUES, RULES
+from robocount.sources.partitions import all_partitions, read_partitions
 
 
 def _date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def read_rules(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    """Stored rule rows, optionally for an inclusive range of fetch dates.
+def _read(spark: SparkSession, path: str, schema: StructType, start, end, dates: list | None = None) -> DataFrame:
+    listed = all_partitions(spark, path)
+    if start is not None:
+        listed = listed.where(F.col("fetch_date") >= F.lit(_date(start)))
+    if end is not None:
+        listed = listed.where(F.col("fetch_date") <= F.lit(_date(end)))
+    if dates is not None:
+        listed = listed.where(on_dates(dates))
+    return read_partitions(spark, path, schema, listed)
 
-    The date bounds become partition filters, so only the folders of the
-    requested dates are listed and read. Rows with a null fetch date are
-    only returned when no range is given.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RULES)
-    rows = spark.read.schema(RULES).option("basePath", path).parquet(path)
-    # A partition an archive no longer fills holds one marker row without a
-    # record index (see ``write_rules``); stored rows always have one.
-    return _between(rows.where(F.col("record_index").isNotNull()), start, end).select(*RULES_COLUMNS)
 
+def read_rules(spark: SparkSession, path: str, start=None, end=None, dates: list | None = None) -> DataFrame:
+    """Stored rule rows, optionally for an inclusive range of fetch dates or a list of them.
 
-#: Archives up to which their names become a partition filter; more are only joined.
-PRUNED_ARCHIVES = 10_000
+    The folders to open are looked up in the store's snapshot, so those of
+    other dates are neither listed nor read. Rows with a null fetch date are
+    returned when no range is given, or when ``dates`` has None.
+    """
+    return _read(spark, path, RULES, start, end, dates)
 
 
-def read_archive_rules(spark: SparkSession, path: str, archives: DataFrame) -> DataFrame:
-    """Stored rule rows of ``archives`` (a DataFrame of ``file_name``), opening only their partitions."""
-    rows = read_rules(spark, path)
-    names = [row["file_name"] for row in archives.select("file_name").limit(PRUNED_ARCHIVES + 1).collect()]
-    if len(names) <= PRUNED_ARCHIVES:
-        rows = rows.where(F.col("file_name").isin(names))
-    return rows.join(archives.select("file_name"), "file_name", "left_semi").select(*RULES_COLUMNS)
+def stored_dates(spark: SparkSession, path: str, archives: DataFrame) -> DataFrame:
+    """Fetch dates on which ``archives`` (a DataFrame of ``file_name``) have stored rows; no row is read."""
+    live = all_partitions(spark, path).where("live")
+    return live.join(archives.select("file_name"), "file_name", "left_semi").select("fetch_date").distinct()
 
 
 def on_dates(dates: list) -> Column:
-    """A partition filter for rows of the given fetch dates, which may include None."""
+    """A filter for rows of the given fetch dates, which may include None."""
     condition = F.col("fetch_date").isin([d for d in dates if d is not None])
     return condition | F.col("fetch_date").isNull() if None in dates else condition
 
 
 def read_rule_values(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Stored rule values, optionally for an inclusive range of fetch dates."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], RULE_VALUES)
-    rows = spark.read.schema(RULE_VALUES).option("basePath", path).parquet(path)
-    return _between(rows, start, end).select(*RULE_VALUES.names)
+    return _read(spark, path, RULE_VALUES, start, end)
 
 
-def _between(rows: DataFrame, start, end) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col("fetch_date") >= F.lit(_date(start)))
-    if end is not None:
-        rows = rows.where(F.col("fetch_date") <= F.lit(_date(end)))
-    return rows
+def read_damaged_records(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Archive records that the jobs could not count, each with its error."""
+    return _read(spark, path, DAMAGED_RECORDS, start, end)
