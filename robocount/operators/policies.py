@@ -137,10 +137,17 @@ def misspelled_keys(responses: DataFrame) -> DataFrame:
 
 
 def site_policies(responses: DataFrame) -> DataFrame:
-    """Each site's current allowed and disallowed paths per crawler, read as the robots.txt standard says.
+    """Each site's current allowed and disallowed paths per crawler (see `response_policies`)."""
+    policies = response_policies(responses, current_responses(responses))
+    return policies.select("domain", "user_agent", "fetched_at", "disallows", "allows")
+
+
+def response_policies(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Each response's allowed and disallowed paths per crawler, read as the robots.txt standard says.
 
     Keys count in any case, comments go, and User-agent lines without a rule between them share the
-    rules that follow. Crawlers are named by their product token in lower case.
+    rules that follow. Crawlers are named by their product token in lower case. With `chosen`
+    (domain, file_name, record_index) only those responses are read.
     """
     text = F.regexp_replace(decode_body("body"), f"^{BYTE_ORDER_MARK}", "")
     lines = F.transform(F.split(text, "\r\n|\r|\n", -1), lambda line: F.substring_index(line, "#", 1))
@@ -151,12 +158,14 @@ def site_policies(responses: DataFrame) -> DataFrame:
     parsed = _parsed_lines(
         responses.where(F.col("domain").isNotNull()), lines, lambda line: meaning(line).isin("user-agent", "allow", "disallow")
     )
-    current = parsed.join(current_responses(responses), ["domain", *RID], "left_semi").select(
+    if chosen is not None:
+        parsed = parsed.join(chosen, ["domain", *RID], "left_semi")
+    entries = parsed.select(
         *RID, "fetched_at", "domain", "pos", meaning(F.col("line")).alias("key"), strip_line(_after_colon(F.col("line"))).alias("value")
     )
     is_agent = F.col("key") == "user-agent"
     opens = is_agent & ~F.coalesce(F.lag(is_agent).over(_in_response()), F.lit(False))
-    grouped = current.withColumn("opens", opens.cast("int")).withColumn("group", F.sum("opens").over(_in_response()))
+    grouped = entries.withColumn("opens", opens.cast("int")).withColumn("group", F.sum("opens").over(_in_response()))
     token = _lower(F.regexp_extract("value", f"^[^/{PY_WHITESPACE}]*", 0))
 
     def values(key: str) -> Column:
@@ -167,14 +176,18 @@ def site_policies(responses: DataFrame) -> DataFrame:
         values("disallow").alias("disallows"),
         values("allow").alias("allows"),
     )
-    named = groups.select("domain", "fetched_at", F.explode("agents").alias("user_agent"), "disallows", "allows")
-    return named.groupBy("domain", "user_agent", "fetched_at").agg(
+    named = groups.select(*RID, "domain", "fetched_at", F.explode("agents").alias("user_agent"), "disallows", "allows")
+    return named.groupBy(*RID, "domain", "fetched_at", "user_agent").agg(
         *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("disallows", "allows")]
     )
 
 
+def barred() -> Column:
+    """Whether a policy bars its crawler from the whole site."""
+    return F.arrays_overlap("disallows", F.array(*map(F.lit, WHOLE_SITE))) & (F.size("allows") == 0)
+
+
 def blocked_agents(policies: DataFrame) -> DataFrame:
     """Per crawler, the sites that name it and those that bar it from the whole site."""
-    barred = F.arrays_overlap("disallows", F.array(*map(F.lit, WHOLE_SITE))) & (F.size("allows") == 0)
-    counted = policies.groupBy("user_agent").agg(F.count(F.lit(1)).alias("sites"), F.count_if(barred).alias("blocking_sites"))
+    counted = policies.groupBy("user_agent").agg(F.count(F.lit(1)).alias("sites"), F.count_if(barred()).alias("blocking_sites"))
     return counted.withColumn("blocking_share", F.col("blocking_sites") / F.col("sites"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from robocount.operators import policies
+from robocount.operators import policies, policy_changes
 from robocount.operators.records import typed_responses
 from robocount.session import scratch_dir
 from robocount.sinks.store import write_rule_values
@@ -52,3 +52,13 @@ def site_crawl_policies(spark: SparkSession, root: str) -> DataFrame:
 def blocked_agents(spark: SparkSession, root: str) -> DataFrame:
     """Per crawler, the sites that name it and those that bar it from the whole site."""
     return policies.blocked_agents(site_crawl_policies(spark, root))
+
+
+def agent_block_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Sites that began or stopped barring a crawler, and between which two fetches."""
+    return policy_changes.block_changes(_responses(spark, root))
+
+
+def robots_rule_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rule paths that each site added or dropped from one successful fetch to the next, per crawler."""
+    return policy_changes.rule_changes(_responses(spark, root))

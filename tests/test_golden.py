@@ -13,8 +13,7 @@ from robocount.operators import records, robots, stats
 from robocount.schemas import WARC_RECORDS
 
 TEMPLATES = [
-    "User-agent: *\nDisallow: /cart\nSitemap: https://x.example/map.xml\nDisallow: /login\nDisallow: /search\n\n"
-    "User-agent: PaperBot\nDisallow: /cart\nDisallow: /archive/",
+    "User-agent: crow\nCrawl-delay: 9\nDisallow: /tmp\n\nHost: a.example\nUser-agent: owl\nAllow: /nest\nDisallow: /q\nAllow: /r",
     "User-agent: Googlebot\r\nAllow: /a\r\nDisallow: /b\r\nAllow: /c\r\n",
     "User-agent: a\nUser-agent: b\nDisallow: /x\n",
     "Disallow: /early\nUser-agent: *\nDisallow:\n",
@@ -26,8 +25,8 @@ TEMPLATES = [
 
 # (template, agent) -> ((disallow, allow) by default, (disallow, allow) sticky)
 EXPECTED = {
-    (0, "*"): ((3, 0), (3, 0)),
-    (0, "PaperBot"): ((2, 0), (3, 0)),
+    (0, "crow"): ((1, 0), (1, 0)),
+    (0, "owl"): ((1, 2), (4, 3)),
     (1, "Googlebot"): ((1, 2), (2, 3)),
     (2, "a"): ((0, 0), (0, 0)),
     (2, "b"): ((1, 0), (1, 0)),
@@ -43,7 +42,7 @@ EXPECTED = {
 def _responses(spark, status="200 OK"):
     rows = [
         (
-            "golden.warc.gz", index, "response", "2023-04-02T10:55:08Z", f"<urn:{index}>",
+            "golden.warc.gz", index, "response", "2031-07-19T23:59:59Z", f"<urn:{index}>",
             "<https://first.example/robots.txt>", None, 0,
             f"HTTP/1.1 {status}\r\nContent-Type: text/plain", body.encode("latin-1"),
         )
@@ -70,9 +69,9 @@ def test_statistics_of_one_response(spark):
     responses = _responses(spark).where("record_index = 0")
     counted = robots.rule_counts(responses)
     assert {r.domain for r in counted.collect()} == {"first.example"}
-    row = stats.stored_statistics(counted, run_date="20230403").first()
-    assert row.date == dt.date(2023, 4, 2)
-    assert (row.total_errors, row.total_ok, row.total_distinct_ua, row.total_allows, row.total_disallows) == (0, 1, 2, 0, 5)
+    row = stats.stored_statistics(counted, run_date="20310801").first()
+    assert row.date == dt.date(2031, 7, 19)
+    assert (row.total_errors, row.total_ok, row.total_distinct_ua, row.total_allows, row.total_disallows) == (0, 1, 2, 2, 2)
 
 
 def test_statistics_input_by_hand(spark):
