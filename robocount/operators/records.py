@@ -24,6 +24,26 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RID)
 
 
+#: Surplus copies up to which their places are broadcast; beyond it the join shuffles.
+BROADCAST_COPIES = 1_000_000
+
+
+def without_copies(records: DataFrame) -> DataFrame:
+    """As :func:`dedupe_records`, for a table read from Parquet files, without a shuffle of its rows.
+
+    The row that comes first in the files is kept. Only identities and places
+    in the files are compared; a join with the few surplus places drops the
+    other copies where they are read.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")
+    places = records.select(*RID, place)
+    first = places.groupBy(*RID).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    surplus = places.join(first, RID).where("place != first").select("place")
+    if surplus.count() <= BROADCAST_COPIES:
+        surplus = F.broadcast(surplus)
+    return records.select("*", place).join(surplus, "place", "left_anti").drop("place")
+
+
 def typed_responses(records: DataFrame, also=()) -> DataFrame:
     """Response records typed, without removing copies; columns named in ``also`` are kept.
 

@@ -125,13 +125,15 @@ def _from_first(start: Column, end: Column, first: Column) -> Column:
     return F.when(first > 0, F.greatest(F.lit(0), end - F.greatest(start, first - 1) + 1)).otherwise(F.lit(0))
 
 
-def rule_counts(responses: DataFrame, sticky: bool = False, also=()) -> DataFrame:
+def rule_counts(responses: DataFrame, sticky: bool = False, also=(), marked: bool = False) -> DataFrame:
     """Count ``Allow`` and ``Disallow`` lines per response and agent.
 
     ``sticky=True`` gives the counts of the original code, where a rule kind
     once seen counts again on every later directive of the response.
 
-    Columns named in ``also`` are kept; they must be equal in all copies.
+    Columns named in ``also`` are kept; they must be equal in all copies. With
+    ``marked``, ``is_first`` is true on exactly one row of each response, so
+    that statistics can count responses by a sum.
 
     ``responses`` has the columns of :func:`~robocount.operators.records.typed_responses`;
     copies of a response may be present and count once. The counting runs
@@ -154,21 +156,23 @@ def rule_counts(responses: DataFrame, sticky: bool = False, also=()) -> DataFram
         F.coalesce(_directive_array(_ok_text()), F.array()).alias("_directives"),
     )
     blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"), sticky)).otherwise(error_block)
-    exploded = parsed.select(*columns, F.explode(blocks).alias("b")).select(
-        *columns, "b.*"
+    exploded = parsed.select(*columns, F.posexplode(blocks).alias("place", "b")).select(
+        *columns, "place", "b.*"
     )
     # Copies of a response give identical block rows. Collecting the set of
     # blocks per (response, agent) drops them in the map-side partial
     # aggregate, so even a record copied millions of times sends only a few
     # rows per map task through the one shuffle.
     per_agent = exploded.groupBy(*columns, "user_agent").agg(
-        F.collect_set(F.struct("block", "disallow_cnt", "allow_cnt")).alias("_blocks")
+        F.collect_set(F.struct("block", "disallow_cnt", "allow_cnt")).alias("_blocks"),
+        F.min("place").alias("_place"),
     )
     return per_agent.select(
         *columns,
         "user_agent",
         _sum_field("_blocks", "disallow_cnt").alias("disallow_cnt"),
         _sum_field("_blocks", "allow_cnt").alias("allow_cnt"),
+        *([(F.col("_place") == 0).alias("is_first")] if marked else []),
     )
 
 

@@ -26,14 +26,19 @@ def _response_count(condition: Column) -> Column:
     return F.count_distinct(F.when(condition, F.col("file_name")), F.col("record_index"))
 
 
-def total_errors() -> Column:
-    """Distinct responses that are not 200 (null status and redirects included)."""
-    return _response_count(~is_ok("http_code")).alias("total_errors")
+def total_errors(marked: bool = False) -> Column:
+    """Distinct responses that are not 200 (null status and redirects included).
+
+    With ``marked``, ``is_first`` marks one row of each response, and nothing distinct is sought.
+    """
+    count = F.count_if(F.col("is_first") & ~is_ok("http_code")) if marked else _response_count(~is_ok("http_code"))
+    return count.cast("bigint").alias("total_errors")
 
 
-def total_ok() -> Column:
-    """Distinct responses with status 200."""
-    return _response_count(is_ok("http_code")).alias("total_ok")
+def total_ok(marked: bool = False) -> Column:
+    """Distinct responses with status 200; ``marked`` as for :func:`total_errors`."""
+    count = F.count_if(F.col("is_first") & is_ok("http_code")) if marked else _response_count(is_ok("http_code"))
+    return count.cast("bigint").alias("total_ok")
 
 
 def total_distinct_ua() -> Column:
@@ -49,9 +54,9 @@ def rule_totals() -> list[Column]:
     ]
 
 
-def statistics_totals() -> list[Column]:
+def statistics_totals(marked: bool = False) -> list[Column]:
     """The five aggregate Columns over rule rows, in their stored order."""
-    return [total_errors(), total_ok(), total_distinct_ua(), *rule_totals()]
+    return [total_errors(marked), total_ok(marked), total_distinct_ua(), *rule_totals()]
 
 
 def statistics_input(rules: DataFrame) -> DataFrame:
@@ -68,10 +73,12 @@ def daily_statistics(
 
     ``date`` defaults to the UTC date of ``fetched_at``; stored rows may pass
     their ``fetch_date`` column. A null date forms its own group.
-    ``by=()`` gives one row per date over all archives.
+    ``by=()`` gives one row per date over all archives. Rules with the mark
+    ``is_first`` (see :func:`~robocount.operators.robots.rule_counts`) are
+    summed in one pass; others need a distinct count of their responses.
     """
     date = fetch_date("fetched_at") if date is None else date
-    return rules.groupBy(date.alias("date"), *by).agg(*statistics_totals())
+    return rules.groupBy(date.alias("date"), *by).agg(*statistics_totals("is_first" in rules.columns))
 
 
 def stored_statistics(rules: DataFrame, run_date: str | None = None) -> DataFrame:

@@ -38,21 +38,17 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return records.project_responses(_records(spark, root))
 
 
-def _counts(spark: SparkSession, root: str) -> DataFrame:
-    return robots.rule_counts(records.typed_responses(_records(spark, root)))
+def _counts(spark: SparkSession, root: str, marked: bool = False) -> DataFrame:
+    return robots.rule_counts(records.typed_responses(_records(spark, root)), marked=marked)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of all 200 responses, those of copies included.
-
-    Reports drop the copies from their own rows, whose key is the response and the line's position, so
-    no payload is sorted or shuffled.
-    """
-    return robots.explode_lines(records.typed_responses(_records(spark, root)))
+    """Lines of all 200 responses."""
+    return robots.explode_lines(records.typed_responses(records.without_copies(_records(spark, root))))
 
 
 def _directives(spark: SparkSession, root: str) -> DataFrame:
-    return robots.filter_directives(robots.filter_key_value_lines(_lines(spark, root))).dropDuplicates()
+    return robots.filter_directives(robots.filter_key_value_lines(_lines(spark, root)))
 
 
 def filter_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -96,22 +92,22 @@ def decode_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def explode_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ordered lines of each 200 body."""
-    return _lines(spark, root).dropDuplicates()
+    return _lines(spark, root)
 
 
 def strip_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each line of :func:`explode_lines`, stripped."""
-    return robots.strip_lines(_lines(spark, root)).dropDuplicates()
+    return robots.strip_lines(_lines(spark, root))
 
 
 def filter_key_value_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stripped lines that contain a colon."""
-    return robots.filter_key_value_lines(_lines(spark, root)).dropDuplicates()
+    return robots.filter_key_value_lines(_lines(spark, root))
 
 
 def split_directives(spark: SparkSession, root: str) -> DataFrame:
     """Key and value of each candidate line."""
-    return robots.split_directives(robots.filter_key_value_lines(_lines(spark, root))).dropDuplicates()
+    return robots.split_directives(robots.filter_key_value_lines(_lines(spark, root)))
 
 
 def filter_directives(spark: SparkSession, root: str) -> DataFrame:
@@ -178,12 +174,12 @@ def merge_rule_counts(spark: SparkSession, root: str, run_date: str = EXAMPLE_RU
 
 def daily_crawl_statistics(spark: SparkSession, root: str) -> DataFrame:
     """The five totals per fetch date over all archives."""
-    return stats.daily_statistics(_counts(spark, root), by=())
+    return stats.daily_statistics(_counts(spark, root, marked=True), by=())
 
 
 def daily_statistics(spark: SparkSession, root: str, run_date: str = EXAMPLE_RUN_DATE) -> DataFrame:
     """The five totals per fetch date and archive, stamped with the run date."""
-    return stats.stored_statistics(_counts(spark, root), run_date=run_date)
+    return stats.stored_statistics(_counts(spark, root, marked=True), run_date=run_date)
 
 
 def timestamp_statistics(spark: SparkSession, root: str, run_date: str = EXAMPLE_RUN_DATE) -> DataFrame:

@@ -122,7 +122,7 @@ def run_archives(
     chosen = _with_names(archives, names, count)
     records = scanned_to_records(scan_archives(chosen, mode=mode))
     scanned = _written_once(_rules_and_damage(records, run_date), "scanned")
-    rules = scanned.where("error IS NULL").select(*RULES_COLUMNS)
+    rules = scanned.where("error IS NULL")
     write_partitions(scanned.where("error IS NOT NULL").select(*DAMAGED_RECORDS.names), damaged_path(out), names)
     write_rules(rules, rules_path(out), replace_archives=names)
     stats = stored_statistics(rules)
@@ -149,7 +149,7 @@ def _rules_and_damage(records: DataFrame, run_date: str) -> DataFrame:
         }
     )
     also = ["record_type", "error"]
-    counts = rule_counts(typed_responses(marked, also), also=also)
+    counts = rule_counts(typed_responses(marked, also), also=also, marked=True)
     return counts.withColumns({"run_date": F.lit(run_date), "fetch_date": fetch_date("fetched_at")})
 
 
