@@ -29,6 +29,7 @@ from robocount.sources.fetch import fetch_archives
 from robocount.sources.ledger import path_exists, read_statistics
 from robocount.sources.listing import listed_archives
 from robocount.sources.partitions import all_partitions
+from robocount.sources.processed import processed_names
 from robocount.sources.rules import read_rules, stored_dates
 from robocount.sources.warc import named_archives, scan_archives, scanned_to_records
 
@@ -115,7 +116,7 @@ def run_archives(
     archives = named_archives(archives)
     candidates = archives.select("file_name")
     if not overwrite:
-        candidates = pending_archives(candidates, read_statistics(spark, statistics_path(out)))
+        candidates = pending_archives(candidates, processed_names(spark, statistics_path(out)))
     names, count = _fix_manifest(spark, candidates)
     if count == 0:
         return read_statistics(spark, statistics_path(out)).limit(0)
@@ -175,8 +176,8 @@ def ingest_archive_urls(
     run_date = resolve_run_date(run_date)
     listed = listed_archives(listing).select("path", "file_name")
     least = listed.groupBy("file_name").agg(F.min("path").alias("path"))
-    ledger = read_statistics(spark, statistics_path(out))
-    chosen = pending_archives(least, ledger, overwrite=overwrite).withColumn("url", archive_url(base_url, archive_key(F.col("path"))))
+    done = processed_names(spark, statistics_path(out))
+    chosen = pending_archives(least, done, overwrite=overwrite).withColumn("url", archive_url(base_url, archive_key(F.col("path"))))
     chosen = _written_once(chosen.select("path", "file_name", "url"), "chosen")
     landing = scratch_dir(spark, "landing")
     fetched = _written_once(fetch_archives(chosen, landing, timeout).select("url", "error"), "fetched")
@@ -198,8 +199,8 @@ def ingest_archive_urls(
     reported = outcomes.select("path", "error", F.lit(True).alias("tried")).join(listed, "path", "right")
     status = F.when(F.col("tried").isNull(), "skipped").when(F.col("error").isNotNull(), "failed").otherwise("stored")
     reported = reported.select("path", "file_name", status.alias("status"), "error")
-    done = stored.withColumn("status", F.lit("stored"))
-    report = reported.join(done, ["file_name", "status"], "left")
+    stored = stored.withColumn("status", F.lit("stored"))
+    report = reported.join(stored, ["file_name", "status"], "left")
     return _written_once(report.select("path", "file_name", "status", "responses", "rule_rows", "damaged", "error"), "report")
 
 
@@ -229,7 +230,7 @@ def run_incremental(
         absent = failed.join(archives.select("file_name"), "file_name", "left_anti")
         candidates = candidates.join(absent, "file_name", "left_anti").select(*candidates.columns)
     if not overwrite:
-        candidates = pending_archives(candidates, read_statistics(spark, statistics_path(out)))
+        candidates = pending_archives(candidates, processed_names(spark, statistics_path(out)))
     taken = next_archives(candidates, max_files)
     location = scratch_dir(spark, "taken")
     taken.write.parquet(location)

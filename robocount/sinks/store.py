@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from robocount.schemas import PARTITIONS, RULES, RULES_COLUMNS, STATISTICS_COLUMNS
 from robocount.sources import partitions as stored
 from robocount.sources.partitions import PARTITION_COLUMNS
+from robocount.sources.processed import names_path, processed_names
 
 LEDGER_PARTITIONS = ["p_run_date", "p_file_name"]
 MAX_ROWS_PER_FILE = 5_000_000
@@ -88,7 +89,8 @@ def write_statistics(stats: DataFrame, path: str) -> None:
 
     All eight columns stay inside each file (the partition columns are
     copies), each file has exactly one header line, and writing an archive's
-    rows for a run date again replaces them.
+    rows for a run date again replaces them. The list of processed archives
+    is renewed last, so a run that stops before it is done again.
     """
     rows = stats.select(*STATISTICS_COLUMNS).withColumns(
         {"p_run_date": F.col("run_date"), "p_file_name": F.col("file_name")}
@@ -102,6 +104,9 @@ def write_statistics(stats: DataFrame, path: str) -> None:
         .partitionBy(*LEDGER_PARTITIONS)
         .csv(path)
     )
+    names = processed_names(stats.sparkSession, path).unionByName(stats.select("file_name").where("file_name IS NOT NULL")).distinct()
+    list_path = names_path(path)
+    names.write.parquet(stored.snapshot_path(list_path, stored.next_version(stats.sparkSession, list_path)))
 
 
 def compact_rules(spark: SparkSession, path: str, max_files: int = 1) -> int:

@@ -11,16 +11,17 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 
 GZIP_MAGIC = b"\x1f\x8b"
 INPUT_PIECE = 1 << 20
-RECORDS_PER_BATCH = 512
+RECORDS_PER_BATCH, BYTES_PER_BATCH = 512, 1 << 25
 
 
-def _next_member(content: bytes, start: int) -> int | None:
-    """Where the next gzip member from ``start`` on that opens with a WARC record begins."""
+def _next_member(content: bytes, start: int, stop: int | None = None) -> int | None:
+    """Where the next gzip member from ``start`` to before ``stop`` that opens with a WARC record begins."""
     at = content.find(GZIP_MAGIC, start)
-    while at >= 0:
+    while 0 <= at < (len(content) if stop is None else stop):
         try:
             if zlib.decompressobj(31).decompress(content[at : at + 4096], 64).lstrip(b"\r\n").startswith(b"WARC/"):
                 return at
@@ -41,9 +42,38 @@ def _salvaged(inflater, piece: bytes) -> bytes:
     return bytes(out)
 
 
-def decompressed_pieces(content: bytes, pos: int, state: dict):
+class FileBytes:
+    """A file read on demand through the slices and searches that framing makes of ``bytes``."""
+
+    def __init__(self, file, size: int):
+        self._file = file
+        self._size = size
+        self._at, self._piece = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, end = part.start or 0, min(self._size, self._size if part.stop is None else part.stop)
+        if start < self._at or end > self._at + len(self._piece):
+            self._file.seek(start)
+            self._at, self._piece = start, self._file.read(max(end - start, INPUT_PIECE))
+        return self._piece[start - self._at : end - self._at]
+
+    def find(self, token: bytes, start: int) -> int:
+        while start < self._size:
+            found = self[start : start + INPUT_PIECE].find(token)
+            if found >= 0:
+                return start + found
+            start += INPUT_PIECE - len(token) + 1
+        return -1
+
+
+def decompressed_pieces(content: bytes, pos: int, state: dict, stop: int | None = None):
     """Yield the decompressed bytes of ``content`` from ``pos`` on, up to the first damage.
 
+    Members from ``stop`` on are left out, but for those that go on with a record.
+
     Gzip input may hold any number of members; plain input is passed through.
     At a member that is cut short, cannot be decompressed or fails its
     checksum, or at stray bytes between members, ``state["damaged"]`` becomes
@@ -51,9 +81,12 @@ def decompressed_pieces(content: bytes, pos: int, state: dict):
     None. ``state["partial"]`` says whether the damaged member gave any bytes.
     """
     if content[:2] != GZIP_MAGIC:
-        yield bytes(content)
+        for at in range(0, len(content), INPUT_PIECE):
+            yield content[at : at + INPUT_PIECE]
         return
     while pos < len(content):
+        if stop is not None and pos >= stop and _next_member(content, pos, pos + 1) == pos:
+            return
         member, given = pos, False
         if content[pos : pos + 2] != GZIP_MAGIC:
             state["next"] = _next_member(content, pos + 1)
@@ -220,7 +253,7 @@ def _framed(buf: _Buffer, state: dict):
         yield {}, None, b"", "damaged compression"
 
 
-def frame_records(content: bytes):
+def frame_records(content: bytes, start: int = 0, stop: int | None = None):
     """Yield ``(record_index, headers, http_head, body, error)`` per record.
 
     Records are cut by ``Content-Length`` so a body holding ``WARC/1.0``
@@ -228,11 +261,18 @@ def frame_records(content: bytes):
     missing, is yielded with an error and whatever could be read. Framing
     goes on with the next readable gzip member after any damage; damage
     that left nothing of a record is a row without headers.
+
+    With ``start`` and ``stop``, only records whose gzip member starts between
+    them are framed, counted from 0. Ranges that follow each other share a
+    file without loss or repeats; one that isn't in several members, or isn't
+    compressed, belongs to the first range.
     """
-    index, pos = 0, 0
-    while pos is not None:
+    index, pos = 0, start
+    if start:
+        pos = _next_member(content, start, stop) if content[:2] == GZIP_MAGIC else None
+    while pos is not None and (stop is None or pos < stop):
         state = {"damaged": False, "partial": False, "next": None}
-        for record in _framed(_Buffer(decompressed_pieces(content, pos, state)), state):
+        for record in _framed(_Buffer(decompressed_pieces(content, pos, state, stop)), state):
             yield index, *record
             index += 1
         pos = state["next"]
@@ -265,24 +305,52 @@ def _batch(rows):
 
 def scan_batches(batches, failfast: bool = False, record_types=None):
     """``mapInArrow`` body: archive rows (file_name, content) to record rows."""
-    wanted = {t.lower() for t in record_types} if record_types else None
     for batch in batches:
         names = batch.column("file_name").to_pylist()
         contents = batch.column("content")
         for i, name in enumerate(names):
             content = contents[i].as_py()
-            if content is None:
-                continue
-            rows = []
-            for index, headers, head, body, error in frame_records(content):
-                if error is not None and failfast:
-                    raise ValueError(f"{name}: record {index}: {error}")
-                unknown = error is not None and "warc-type" not in headers
-                if wanted is not None and not unknown and headers.get("warc-type", "").lower() not in wanted:
-                    continue
-                rows.append((name, index, headers, head, body, error))
-                if len(rows) >= RECORDS_PER_BATCH:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
+            if content is not None:
+                yield from _scanned(name, frame_records(content), 0, failfast, record_types)
+
+
+def _scanned(name: str, records, first: int, failfast: bool, record_types):
+    """Record rows in bounded batches, numbered from ``first`` on."""
+    wanted = {t.lower() for t in record_types} if record_types else None
+    rows, size = [], 0
+    for index, headers, head, body, error in records:
+        if error is not None and failfast:
+            raise ValueError(f"{name}: record {first + index}: {error}")
+        unknown = error is not None and "warc-type" not in headers
+        if wanted is not None and not unknown and headers.get("warc-type", "").lower() not in wanted:
+            continue
+        rows.append((name, first + index, headers, head, body, error))
+        size += len(body)
+        if len(rows) >= RECORDS_PER_BATCH or size >= BYTES_PER_BATCH:
+            yield _batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _batch(rows)
+
+
+def _ranges(batch):
+    """(row, file name, first record, records) of each range of a batch, read from its file."""
+    for at, row in enumerate(batch.to_pylist()):
+        fs, path = pafs.FileSystem.from_uri(row["path"])
+        with fs.open_input_file(path) as file:
+            records = frame_records(FileBytes(file, row["length"]), row["start"], row["stop"])
+            yield at, row["file_name"], row.get("first", 0), records
+
+
+def count_ranges(batches):
+    """``mapInArrow`` body: ranges of archives to the same rows with their number of ``records``."""
+    for batch in batches:
+        counts = [sum(1 for _ in records) for _, _, _, records in _ranges(batch)]
+        yield batch.append_column("records", pa.array(counts, pa.int64()))
+
+
+def scan_ranges(batches, failfast: bool = False, record_types=None):
+    """``mapInArrow`` body: ranges of archives, with their ``first`` record's number, to record rows."""
+    for batch in batches:
+        for _, name, first, records in _ranges(batch):
+            yield from _scanned(name, records, first, failfast, record_types)

@@ -18,6 +18,7 @@ from robocount.session import scratch_dir
 from robocount.sources.fetch import fetch_archives
 from robocount.sources.ledger import read_statistics
 from robocount.sources.listing import list_archives
+from robocount.sources.processed import processed_names
 from robocount.sources.rules import read_damaged_records, read_rules
 from robocount.sources.warc import scan_archives, scanned_to_records
 
@@ -52,6 +53,7 @@ def test_rerun_adds_nothing_and_runs_compose(spark):
     first = _store(spark, together)
     again = jobs.run_archives(spark, _archives(spark, [1, 2, 3]), together, run_date=RUN_DATE)
     assert again.count() == 0
+    assert len(processed_names(spark, jobs.statistics_path(together)).inputFiles()) <= 8
     assert _store(spark, together) == first
 
     apart = scratch_dir(spark, "test-jobs-apart")

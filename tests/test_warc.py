@@ -7,9 +7,12 @@ deliberately cut short to check that damage gives an error row, not a failure.
 from __future__ import annotations
 
 import gzip
+import io
+import random
 
 from robocount.schemas import WARC_ARCHIVES
-from robocount.sources.warc import scan_archives
+from robocount.sources import warc_format
+from robocount.sources.warc import read_warc, scan_archives
 
 
 def warc_record(kind: str, uri: str, block: bytes, content_type: str, eol: bytes = b"\r\n") -> bytes:
@@ -104,3 +107,40 @@ def test_whole_records_survive_damage_between_them(spark):
         assert whole == expected, name
         assert len([r for r in own if r.error]) == 1, name
         assert [r.record_index for r in own] == list(range(len(own)))
+
+
+def _random_archive(pick):
+    """An archive in one of several framings, some of them deliberately damaged."""
+    def record(n):
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + pick.randbytes(pick.randint(0, 3000))
+        return warc_record("response", f"http://h{n}.test/robots.txt", block, "application/http; msgtype=response")
+
+    records = [record(n) for n in range(pick.randint(1, 12))]
+    members = [gzip.compress(r) for r in records]
+    kind = pick.choice(["sound", "broken", "cut", "one member", "plain"])
+    if kind == "broken":
+        middle = len(members) // 2
+        members[middle] = members[middle][:12] + bytes(28) + members[middle][40:]
+    whole = {"one member": gzip.compress(b"".join(records)), "plain": b"".join(records)}
+    return whole.get(kind, b"".join(members)[: -20 if kind == "cut" else None])
+
+
+def test_ranges_of_a_file_give_its_records_once(monkeypatch):
+    pick = random.Random(1)
+    for _ in range(60):
+        monkeypatch.setattr(warc_format, "INPUT_PIECE", pick.choice([64, 1000, 1 << 20]))
+        data, step, found = _random_archive(pick), pick.choice([50, 700, 3000, 10**6]), []
+        for start in range(0, len(data), step):
+            file = warc_format.FileBytes(io.BytesIO(data), len(data))
+            found += [record[1:] for record in warc_format.frame_records(file, start, start + step)]
+        assert found == [record[1:] for record in warc_format.frame_records(data)]
+
+
+def test_a_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    for name, count in (("large", 300), ("small", 2)):
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(gzip.compress(_response(n)) for n in range(count)))
+    whole = read_warc(spark, str(tmp_path))
+    ranged = read_warc(spark, str(tmp_path), range_bytes=10_000)
+    assert ranged.where("file_name = 'large.warc.gz'").selectExpr("spark_partition_id() AS task").distinct().count() > 3
+    key = lambda row: (row.file_name, row.record_index)
+    assert sorted(ranged.collect(), key=key) == sorted(whole.collect(), key=key)
