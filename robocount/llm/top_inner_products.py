@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from robocount.llm.vector_blocks import search_blocks, usable
 
-#: Quantised components beyond this size in either direction exclude their vector, so that sums fit 64 bits.
-LARGEST = 1 << 24
+#: Quantised components beyond this size in either direction count as this size.
+LARGEST = 1 << 61
+
+#: Limits of a score.
+SCORES = np.iinfo(np.int64)
 
 
 def add_slices(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -60,6 +63,13 @@ def top_rows(slices: list[np.ndarray], rows: np.ndarray, best: int) -> np.ndarra
     return sure | tied
 
 
+def products(values: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer rows with a query, in Python's integers if 64 bits may not do."""
+    if len(query) * float(np.abs(values).max(initial=0)) * float(np.abs(query).max(initial=0)) < SCORES.max:
+        return values @ query
+    return values.astype(object) @ query.astype(object)
+
+
 def search_slices(best: int):
     """A block search (see `vector_blocks`) for the largest inner products of integer vectors."""
 
@@ -85,9 +95,9 @@ def search_slices(best: int):
             columns = [np.concatenate(c) if c else np.zeros((0, words), np.uint64) for c in columns]
             chosen = top_rows(add_slices(columns), rows, best + 1)  # one more, as the query may be among them
             row = np.flatnonzero(np.unpackbits(chosen.view(np.uint8), bitorder="little"))
-            score = values[row] @ query
-            keep = np.lexsort((ids[row], -score))[: best + 1]
-            found.append((np.full(len(keep), number), row[keep], score[keep]))
+            score = products(values[row], query)
+            keep = np.array(sorted(range(len(row)), key=lambda i: (-score[i], ids[row[i]]))[: best + 1])
+            found.append((np.full(len(keep), number), row[keep], np.clip(score[keep], SCORES.min, SCORES.max).astype(np.int64)))
         if not found:
             return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         return tuple(np.concatenate(part) for part in zip(*found, strict=True))
@@ -102,9 +112,13 @@ def top_inner_products(
 
     Components are floor(scale * x). `is_query` is a condition on the column `id`, the key as a long.
     Every other row is a candidate; a query has fewer results if there are fewer. Ties go to the
-    smaller id. Rows with a null id or vector, or with a null, non-finite or huge component, take no part;
+    smaller id. Rows with a null id or vector, or with a null or non-finite component, take no part;
     shorter vectors count as ending in zeros; a repeated id counts once. An empty table gives no rows.
+    A score beyond 64 bits is returned as the 64-bit integer nearest to it.
     """
-    rows = usable(vectors, key, vector).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    rows = rows.where(F.forall("vector", lambda x: F.abs(x) <= LARGEST))
+
+    def quantised(x: Column) -> Column:
+        return F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(F.lit(float(LARGEST)), x * scale))).cast("double")
+
+    rows = usable(vectors, key, vector).withColumn("vector", F.transform("vector", quantised))
     return search_blocks(rows, is_query, best, search_slices(best), larger=True)

@@ -48,14 +48,15 @@ class Rule:
         return ((host == self.host) | host.endswith("." + self.host)) & path.startswith(self.path)
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """Host (A-Z lower-cased) and path of a URL; both empty for null and for text without `://`."""
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host (A-Z lower-cased), path, and what follows the path; all empty for null and for text without `://`."""
     at = F.instr(url, "://")
     rest = F.when(at > 0, F.substr(url, at + 3)).otherwise("")
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    path = F.regexp_extract(F.substr(rest, F.length(host) + 1), r"^[^?#]*", 0)
-    return F.translate(host, upper, upper.lower()), path
+    past_host = F.substr(rest, F.length(host) + 1)
+    path = F.regexp_extract(past_host, r"^[^?#]*", 0)
+    return F.translate(host, upper, upper.lower()), path, F.substr(past_host, F.length(path) + 1)
 
 
 def _grams(site: Column) -> Column:
@@ -124,24 +125,24 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     """Each row's key, `host`, `path`, `rule`, `verdict` and `score`.
 
     The longest fitting rule decides; elsewhere `rule` is null, and the verdict is allow when the
-    score reaches the threshold. Rows come back one for one, with repeated and null keys as they are.
+    score reaches the threshold. Rules look at host and path, the models at the whole URL past its scheme. Rows come back one for one, with repeated and null keys as they are.
     A URL without host and path scores 0, and so does every URL when no rule fits any; if the rules
     only allow or only block, the threshold is 0. Other columns are ignored, whatever their names.
     """
-    host, path = host_and_path(F.col(url).cast("string"))
-    sites = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
+    host, path, rest = url_parts(F.col(url).cast("string"))
+    sites = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"), rest.alias("rest"))
     by_length = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
     name = F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(r.name)) for r in by_length), F.lit(None).cast("string"))
     ruled = F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(r.verdict)) for r in by_length), F.lit(None).cast("string"))
-    site = F.concat("host", "path")
     trains = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_BACK)) != 0
-    sites = sites.select("*", name.alias("rule"), ruled.alias("ruled"), _grams(site).alias("grams"), trains.alias("trains"))
-    model = character_models(sites.select("grams", F.when(F.col("trains"), F.col("ruled")).alias("verdict")))
+    sites = sites.select("*", name.alias("rule"), ruled.alias("ruled"), trains.alias("trains"), F.monotonically_increasing_id().alias("row"))
+    sites = saved(sites, "urls")
+    grams = _grams(F.concat("host", "path", "rest"))
+    model = character_models(sites.select(grams.alias("grams"), F.when(F.col("trains"), F.col("ruled")).alias("verdict")))
     if model.count() <= BROADCAST_ROWS:
         model = F.broadcast(model)
-    columns = ("row", "key", "host", "path", "rule", "ruled", "trains")
-    places = sites.withColumn("row", F.monotonically_increasing_id()).select(*columns, F.explode_outer("grams").alias("gram"))
-    scored = places.join(model, "gram", "left").groupBy(*columns).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
+    scores = sites.select("row", F.explode(grams).alias("gram")).join(model, "gram").groupBy("row").agg(F.avg("ratio").alias("mean"))
+    scored = sites.join(scores, "row", "left").withColumn("score", F.coalesce("mean", F.lit(0.0)))
     scored = saved(scored, "url-scores")
     cut = _threshold(scored.where(~F.col("trains")).select("score", F.col("ruled").alias("verdict")))
     verdict = F.coalesce("ruled", F.when(F.col("score") >= cut, "allow").otherwise("block"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from robocount.llm.tables import saved
 
 BLOCK_ROWS = 8192
-QUERY_ROWS = 512
+QUERY_ROWS = 8192  # the table is sent once for each such block
 
 #: Finds the best of a block: (ids, vectors, query ids, query vectors) to (query number, row number, score).
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]

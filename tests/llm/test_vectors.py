@@ -34,7 +34,7 @@ def brute_force(vectors, step, best, score):
 def test_inner_products_are_exact(spark, small_blocks):
     random = np.random.default_rng(5)
     vectors = {i: (random.integers(-3, 4, 6) / 8).tolist() for i in range(500)}
-    vectors |= {500: [0.0] * 6, 501: [], 502: [100.5, -3.25]}
+    vectors |= {500: [0.0] * 6, 501: [], 502: [100.5, -3.25], 503: [300_000.0, 1.0], 504: [1e9, -1e9]}
     found = top_inner_products(table(spark, [*vectors.items(), *ODD, (3, vectors[3])]), F.col("id") % 20 == 0, 20)
 
     def score(a, b):
@@ -43,6 +43,12 @@ def test_inner_products_are_exact(spark, small_blocks):
     assert {(r.query_id, r.rank, r.vec_id, -r.score) for r in found.collect()} == brute_force(vectors, 20, 20, score)
 
 
+def test_scores_beyond_64_bits_rank_first(spark):
+    rows = [(20, [1e9, 1e9]), (1, [1e12, 1e12]), (2, [-1e12, 0.0]), (3, [1e30, 1e30]), (4, [1.0, 1.0])]
+    found = top_inner_products(table(spark, rows), F.col("id") % 20 == 0, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 2**63 - 1), (3, 2**63 - 1), (4, 2 * 64 * 64 * 10**9), (2, -(2**63))]
+
+
 @pytest.mark.parametrize("search", [top_inner_products, near_vectors])
 def test_few_or_no_rows(spark, search):
     assert search(table(spark, ODD), F.col("id") % 20 == 0, 5).count() == 0
