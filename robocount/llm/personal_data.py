@@ -1,9 +1,10 @@
 """Personal data: fixed patterns, and boosted trees over further candidates.
 
 Strict patterns with their checks find e-mail addresses, IP addresses, payment cards and phone numbers.
-A looser generator proposes every number-like span, overlapping them or not. Gradient-boosted trees
-learn from the corpus which formats and surroundings the checked spans have, and candidates beyond the
-strict patterns are added where the trees' score passes a calibrated threshold.
+A looser generator proposes every number-like span, overlapping them or not. For some of these there is
+evidence: a strict match, or a word such as "call" before them. Gradient-boosted trees, which see neither,
+learn from the corpus in which formats and surroundings such spans are written. Where their score passes a
+calibrated threshold, candidates without evidence of their own are added too.
 
 Everything runs as DataFrame expressions. The patterns use possessive repeats, so neither a very long
 run of digits nor of labels costs stack space or more than linear time.
@@ -57,8 +58,8 @@ STRICT: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: F.length(_digits(found)).between(9, 15)),
 }
 
-#: Number-like spans of 8 to 32 characters, proposed to the trees, and the name of those they select.
-CANDIDATE, SELECTED = r"(?<![0-9(])[0-9(][0-9\x20().-]{6,30}[0-9](?![0-9])", "likely"
+#: Number-like spans of 8 characters or more, proposed to the trees, and the name of those they select.
+CANDIDATE, SELECTED = r"(?<![0-9(])[0-9(][0-9\x20().-]{6,}[0-9](?![0-9])", "likely"
 
 #: Words that announce a number, and how many characters before it they are looked for.
 CUES, CUE_REACH = r"(?i)\b(?:tel|phone|telefon|mobile|fax|call|card|visa|account|konto|compte|cuenta|contact)", 24
@@ -77,14 +78,13 @@ FEATURES: list[Callable[[Column, Column, Column], Column]] = [
     lambda found, before, after: F.length(_digits(found)) >= 16,
     lambda found, before, after: before.rlike(r"[A-Za-z=\"'_/]$"),
     lambda found, before, after: after.rlike(r"^[A-Za-z\"'_/]"),
-    lambda found, before, after: before.rlike(CUES),
 ]
 
 #: Matches of a text that are placed together.
 GROUP = 200
 
-#: Trees, their step size, and the precision the threshold has to reach on texts held back.
-TREES, STEP, PRECISION = 24, 0.3, 0.98
+#: Trees and their step size.
+TREES, STEP = 24, 0.3
 #: One in so many texts is held back from the trees for the threshold.
 HELD_BACK = 4
 
@@ -136,7 +136,7 @@ def located(text: Column, pattern: str) -> Column:
 
 
 def grow_trees(cells: list[tuple[int, int, int]]) -> list[Tree]:
-    """Boosted trees for rows of (features, how many such spans passed a strict check, how many didn't)."""
+    """Boosted trees for rows of (features, how many such spans have evidence, how many have none)."""
     trees, score = [], dict.fromkeys((cell for cell, _, _ in cells), 0.0)
     for _ in range(TREES if cells else 0):
         slopes = []
@@ -161,14 +161,17 @@ def grow_trees(cells: list[tuple[int, int, int]]) -> list[Tree]:
 
 
 def threshold(cells: list[tuple[int, int, int]], trees: list[Tree]) -> float:
-    """The lowest score from which on PRECISION of the given spans passed a strict check."""
-    cut, passed, total = math.inf, 0, 0
+    """The score that best parts spans with evidence from those without, or infinity if none does.
+
+    Below it, most spans of a format have no evidence.
+    """
+    cut, best, balance = math.inf, 0, 0
     ranked = sorted(((sum(t.value(cell) for t in trees), yes, no) for cell, yes, no in cells), reverse=True)
     for place, (score, yes, no) in enumerate(ranked):
-        passed, total = passed + yes, total + yes + no
+        balance += yes - no
         last_of_score = place + 1 == len(ranked) or ranked[place + 1][0] < score
-        if last_of_score and passed >= PRECISION * total:
-            cut = score
+        if last_of_score and balance > best:
+            cut, best = score, balance
     return cut
 
 
@@ -200,14 +203,15 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "t
         bits = [F.when(f(one["found"], before, after), 1 << i).otherwise(0) for i, f in enumerate(FEATURES)]
         passed = F.exists("strict", lambda s: (s["first"] < one["past"]) & (s["past"] > one["first"]))
         cell = sum(bits[1:], bits[0])
-        return F.struct(one["first"].alias("first"), one["past"].alias("past"), cell.alias("cell"), passed.alias("passed"))
+        return F.struct(one["first"].alias("first"), one["past"].alias("past"), cell.alias("cell"), passed.alias("passed"), before.rlike(CUES).alias("cued"))
 
     held = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0
     rows = rows.select("key", "text", "loose", strict.alias("strict"))
     rows = rows.select("key", "strict", F.transform("loose", described).alias("loose"), held.alias("held"))
     rows = saved(rows, "personal")
     each = rows.select("held", F.inline("loose"))
-    counts = each.groupBy("held", "cell").agg(F.count_if("passed").alias("yes"), F.count_if(~F.col("passed")).alias("no"))
+    evidence = F.col("passed") | F.col("cued")
+    counts = each.groupBy("held", "cell").agg(F.count_if(evidence).alias("yes"), F.count_if(~evidence).alias("no"))
     counts = sorted(counts.collect())
     trees = grow_trees([(r.cell, r.yes, r.no) for r in counts if not r.held])
     cut = threshold([(r.cell, r.yes, r.no) for r in counts if r.held], trees)
