@@ -78,6 +78,7 @@ FEATURES: list[Callable[[Column, Column, Column], Column]] = [
     lambda found, before, after: F.length(_digits(found)) >= 16,
     lambda found, before, after: before.rlike(r"[A-Za-z=\"'_/]$"),
     lambda found, before, after: after.rlike(r"^[A-Za-z\"'_/]"),
+    lambda found, before, after: _card_holds(found),
 ]
 
 #: Matches of a text that are placed together.

@@ -79,7 +79,8 @@ def test_a_tenth_of_the_numbers_lacks_its_plus(spark):
     """They are found without a word that announces them; part numbers and dates are left alone."""
     phones = [f"reach me {'+1 ' if i % 10 else ''}(552) 555-{1000 + i} today" for i in range(600)]
     others = [f"part 12-{i:04}-77 x" for i in range(300)] + [f"on 2024-03-{i % 28 + 1:02} we" for i in range(300)]
-    rows = list(enumerate([*phones, *others]))
+    cards = [f"paid by 411111111111{i:04} then" for i in range(600)]  # one in ten has the right check digit
+    rows = list(enumerate([*phones, *others, *cards]))
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     added = {r.doc_id for r in found if any(s.kind == SELECTED for s in r.personal)}
     assert added == set(range(0, 600, 10))
