@@ -3,8 +3,9 @@
 Texts often have few line breaks, and passages are copied into the middle of lines. So texts are compared
 as sequences of words, wherever their lines end. Hashes are taken of every RUN words in a row, and every
 window of WINDOW such hashes gives its smallest as a fingerprint. So two texts that share LEAST_WORDS words
-in a row share a fingerprint, whatever the words are. Fingerprints are grouped, each later place is joined
-with the first, the match is extended word by word both ways, and long enough runs are deleted.
+in a row share a fingerprint, whatever the words are. A fingerprint carries a short hash of each window that
+it was taken for. So each later place is joined with the first one that has the same window around it, not
+just the same fingerprint. The match is extended word by word both ways, and long enough runs are deleted.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ REACH = LEAST_WORDS
 #: Matches that are extended together.
 TOGETHER = 10_000
 #: Fingerprints that a task holds before it passes them on.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: First texts up to this number are found by a broadcast of their keys, more by a shuffle.
 BROADCAST_KEYS = 500_000
 
@@ -61,42 +62,46 @@ def text_words(texts: pa.Array) -> Iterator[Words]:
             yield Words(words[own], starts[own] - bounds[row], int(bounds[row + 1] - bounds[row]))
 
 
-def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of a text's word hashes, and the words at which their runs start.
+def fingerprints(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of a text's word hashes, the words at which their runs start, and their windows.
 
-    Of equal hashes in a window the last is taken. Texts of fewer than RUN words have none.
+    The windows are a row for each fingerprint: a hash of the LEAST_WORDS words that start so many words
+    before it, or 0 where it isn't the smallest there. Of equal hashes in a window the last is taken. Texts of
+    fewer than LEAST_WORDS words have no fingerprints.
     """
-    count = len(hashes) - RUN + 1
+    count = len(hashes) - LEAST_WORDS + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    runs = hash_runs(hashes, np.arange(count), np.arange(count) + RUN)
-    width = min(WINDOW, count)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, width)[:, ::-1]
-    places = np.unique(np.arange(len(windows)) + width - 1 - windows.argmin(axis=1))
-    return runs[places], places
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.uint16)
+    starts = np.arange(count + WINDOW - 1)
+    runs = hash_runs(hashes, starts, starts + RUN)
+    before = WINDOW - 1 - np.lib.stride_tricks.sliding_window_view(runs, WINDOW)[:, ::-1].argmin(axis=1)
+    places, chosen = np.unique(starts[:count] + before, return_inverse=True)
+    windows = np.zeros((len(places), WINDOW), np.uint16)
+    windows[chosen, before] = hash_runs(hashes, starts[:count], starts[:count] + LEAST_WORDS) >> np.uint64(48) | np.uint64(1)
+    return runs[places], places, windows
 
 
 def _matches(rows: DataFrame) -> DataFrame:
-    """(key, place, first_key, first_place): later places of fingerprints with the first one."""
+    """(key, place, first_key, first_place): later places of fingerprints with the first of the same window."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ("marks", "keys", "places")
+    names = ("marks", "keys", "places", "windows")
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def packed() -> pa.RecordBatch:
-            marks, places = (np.concatenate([h[i] for h in held]) for i in (0, 2))
+            marks, places, windows = (np.concatenate([h[i] for h in held]) for i in (0, 2, 3))
             keys = np.repeat(np.array([h[1] for h in held], np.int64), [len(h[0]) for h in held])
             part = (marks % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            blobs = [[c[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for c in (marks, keys, places)]
+            blobs = [[c[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for c in (marks, keys, places, windows)]
             return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(b) for b in blobs)], ["part", *names])
 
         for batch in batches:
             for key, words in zip(batch.column(0).to_pylist(), text_words(batch.column(1)), strict=True):
-                marks, places = fingerprints(words.hashes)
-                held.append((marks, key, places.astype(np.int32)))
+                marks, places, windows = fingerprints(words.hashes)
+                held.append((marks, key, places.astype(np.int32), windows))
                 count += len(places)
                 if count >= BLOCK:
                     yield packed()
@@ -105,24 +110,31 @@ def _matches(rows: DataFrame) -> DataFrame:
             yield packed()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[], [], []]
+        held = [[], [], [], []]
         for batch in batches:
-            for column, kind, into in zip(names, (np.uint64, np.int64, np.int32), held, strict=True):
+            for column, kind, into in zip(names, (np.uint64, np.int64, np.int32, np.uint16), held, strict=True):
                 into += [np.frombuffer(blob, kind) for blob in batch[column].to_pylist()]
         if not held[0]:
             return
-        marks, keys, places = (np.concatenate(column) for column in held)
+        marks, keys, places, windows = (np.concatenate(column) for column in held)
+        held.clear()
         order = np.argsort(marks, kind="stable")
         again = marks[order[1:]] == marks[order[:-1]]
         order = order[np.concatenate([again, [False]]) | np.concatenate([[False], again])]
-        order = order[np.lexsort((places[order], keys[order], marks[order]))]
-        marks, keys, places = marks[order], keys[order], places[order]
-        first = np.maximum.accumulate(np.where(np.concatenate([[True], marks[1:] != marks[:-1]])[: len(marks)], np.arange(len(marks)), 0))
-        later = (keys != keys[first]) | (places != places[first])
-        table = pa.table({"key": keys, "place": places, "first_key": keys[first], "first_place": places[first]})
-        yield from table.filter(pa.array(later)).to_batches(max_chunksize=100_000)
-
-    shown = rows.where("key is not null").select("key", "text").mapInArrow(show, "part int, marks binary, keys binary, places binary")
+        order = order[np.lexsort((places[order], keys[order]))]
+        marks, keys, places, windows = marks[order], keys[order], places[order], windows.reshape(-1, WINDOW)[order]
+        joined = np.full(len(order), -1)
+        for before in range(WINDOW):
+            at = np.flatnonzero(windows[:, before])
+            _, first, same = np.unique(marks[at] + windows[at, before], return_index=True, return_inverse=True)
+            first = at[first[same]]
+            new = (joined[at] != first) & ((keys[at] != keys[first]) | (places[at] != places[first]))
+            joined[at] = first
+            at, first = at[new], first[new]
+            table = pa.table({"key": keys[at], "place": places[at], "first_key": keys[first], "first_place": places[first]})
+            yield from table.to_batches(max_chunksize=100_000)
+
+    shown = rows.where("key is not null").select("key", "text").mapInArrow(show, "part int, marks binary, keys binary, places binary, windows binary")
     return shown.repartition("part").mapInArrow(gather, "key long, place int, first_key long, first_place int")
 
 

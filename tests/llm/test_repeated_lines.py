@@ -20,7 +20,7 @@ def test_windows_share_their_fingerprints():
     for _ in range(200):
         shared = random_.integers(0, 1 << 62, size).astype(np.uint64)
         texts = [np.concatenate([random_.integers(0, 1 << 62, n).astype(np.uint64), shared, shared[:2] + np.uint64(1)]) for n in (5, 8)]
-        found = [dict(zip(*(a.tolist() for a in repeated_lines.fingerprints(t)), strict=True)) for t in texts]
+        found = [dict(zip(*(a.tolist() for a in repeated_lines.fingerprints(t)[:2]), strict=True)) for t in texts]
         inside = [{(mark, place - n) for mark, place in f.items() if 0 <= place - n <= size - repeated_lines.RUN} for f, n in zip(found, (5, 8), strict=True)]
         assert inside[0] & inside[1]
 
@@ -71,3 +71,24 @@ def test_short_and_monotonous_passages_are_deleted_whole(spark):
     assert all(out[i].split() == [*rows[i][1].split()[:20], *rows[i][1].split()[-20:]] for i in range(400, 800))
     assert out[1000] == few[0] and out[1001].split() == ["ab"] * repeated_lines.LEAST_WORDS
     assert out[1002] == out[1003] == ""
+
+
+def test_every_repeated_run_is_deleted_whichever_text_holds_it(spark):
+    pick, least = random.Random(10), repeated_lines.LEAST_WORDS
+    passages = [words(pick, 120) for _ in range(12)]
+    texts = []
+    for _ in range(400):
+        text = []
+        for passage in pick.sample(passages, 4):
+            start = pick.randrange(100)
+            text += words(pick, 3) + passage[start : start + pick.randint(10, 60)]
+        texts.append(text)
+    seen, expected = set(), []
+    for text in texts:
+        runs = [tuple(text[at : at + least]) for at in range(len(text) - least + 1)]
+        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(least)}
+        expected.append([word for at, word in enumerate(text) if at not in gone])
+        seen.update(runs)
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    out = {r.doc_id: r.text.split() for r in repeated_lines.delete_repeated_lines(documents).collect()}
+    assert [i for i, left in enumerate(expected) if out[i] != left] == []
