@@ -24,7 +24,7 @@ from robocount.llm.words import hash_runs, hash_strings, mix, pieces, text_buffe
 PIECE_ENDS, BETWEEN_WORDS = b".,;:!?\n\v\f\r", b" \t"
 
 #: Text whose phrases are counted at once in a task, in bytes.
-WINDOW_BYTES = 1 << 22
+WINDOW_BYTES = 1 << 20
 
 #: Size of the bitmap of frequent phrases. Were it full, more phrases would be counted, with the same result.
 BITS = 1 << 27
