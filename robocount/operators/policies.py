@@ -1,7 +1,8 @@
 """What robots.txt files say: rule values, crawl delays, sitemaps and policies per crawler.
 
 Bodies are parsed inside their row, and copies of a record are dropped from the small parsed rows, so
-no payload is shuffled. Where a window is needed it spans one response.
+no payload is shuffled. A response's rules stay together in arrays until its copies are gone, so its
+identity is shuffled once and not with every line.
 """
 
 from __future__ import annotations
@@ -47,24 +48,44 @@ def _stripped_lines() -> Column:
     return F.transform(F.split(decode_body("body"), "\n", -1), strip_line)
 
 
-def _in_response() -> Window:
-    return Window.partitionBy(*RID).orderBy("pos")
+def _places(entries: str, wanted) -> Column:
+    """Places in an array, from 0, of the entries for which `wanted` holds; it gets an entry and its place."""
+    return F.filter(F.transform(entries, lambda entry, i: F.when(wanted(entry, i), i)), lambda i: i.isNotNull())
 
 
-def rule_values(responses: DataFrame) -> DataFrame:
-    """Every Allow, Disallow and Crawl-delay line with its value and the agent it applies to.
+def _up_to_next(entries: str, starts: str, first: Column, j: Column) -> Column:
+    """The part of an array from place `first` to before the place that follows number `j` of `starts`."""
+    end = F.coalesce(F.get(starts, j + 1), F.size(entries))
+    return F.slice(entries, first + 1, end - first)
+
+
+def _without_copies(parsed: DataFrame) -> DataFrame:
+    """Parsed responses once each: the set of a response's rows drops copies before they leave their task."""
+    others = [c for c in parsed.columns if c not in RID]
+    return parsed.groupBy(*RID).agg(F.collect_set(F.struct(*others)).alias("rows")).select(*RID, F.inline("rows"))
+
+
+def rule_values(responses: DataFrame, keys=(ALLOW_KEY, DISALLOW_KEY, CRAWL_DELAY_KEY)) -> DataFrame:
+    """Every line with one of `keys`, with its value and the agent it applies to.
 
     Keys count only when spelled exactly so. The value is the text after the first colon up to a `#`,
     stripped; it may be empty. `responses` are typed responses, with or without copies.
     """
-    keys = (USER_AGENT_KEY, ALLOW_KEY, DISALLOW_KEY, CRAWL_DELAY_KEY)
-    lines = _parsed_lines(responses, _stripped_lines(), lambda line: _key(line).isin(*keys))
-    keyed = lines.withColumn("key", _key(F.col("line")))
-    agent = F.last(F.when(F.col("key") == USER_AGENT_KEY, directive_value("line")), ignorenulls=True)
-    attributed = keyed.withColumn("user_agent", agent.over(_in_response()))
-    value = strip_line(F.substring_index(_after_colon(F.col("line")), "#", 1))
-    return attributed.where(F.col("key") != USER_AGENT_KEY).select(
-        *RID, "pos", "fetched_at", "domain", "user_agent", "key", value.alias("value"), fetch_date("fetched_at").alias("fetch_date")
+    lines = F.transform(_stripped_lines(), lambda line, i: F.struct(i.alias("pos"), _key(line).alias("key"), line.alias("line")))
+    entries = F.filter(lines, lambda entry: F.coalesce(entry["key"].isin(USER_AGENT_KEY, *keys), F.lit(False)))
+    ok = responses.where(is_ok("http_code") & F.col("body").isNotNull())
+    parsed = ok.select(*RID, "fetched_at", "domain", entries.alias("entries"))
+    agents = _places("entries", lambda entry, i: entry["key"] == USER_AGENT_KEY)
+    parsed = parsed.withColumn("agents", F.concat(F.array(F.lit(-1)), agents))  # rules before any agent come after place -1
+
+    def rules(start: Column, j: Column) -> Column:
+        agent = F.when(start >= 0, directive_value(F.get("entries", start)["line"])).alias("user_agent")
+        value = lambda line: strip_line(F.substring_index(_after_colon(line), "#", 1)).alias("value")
+        return F.transform(_up_to_next("entries", "agents", start + 1, j), lambda e: F.struct(e["pos"].alias("pos"), agent, e["key"].alias("key"), value(e["line"])))
+
+    parsed = parsed.select(*RID, "fetched_at", "domain", F.flatten(F.transform("agents", rules)).alias("rules"))
+    return _without_copies(parsed).select(*RID, "fetched_at", "domain", F.inline("rules")).select(
+        *RID, "pos", "fetched_at", "domain", "user_agent", "key", "value", fetch_date("fetched_at").alias("fetch_date")
     )
 
 
@@ -95,7 +116,7 @@ def crawl_delays(responses: DataFrame) -> DataFrame:
 
     The greatest readable value counts; it is null when no line of the agent has one.
     """
-    delays = rule_values(responses).where(F.col("key") == CRAWL_DELAY_KEY)
+    delays = rule_values(responses, (CRAWL_DELAY_KEY,))
     current = delays.join(current_responses(responses), ["domain", *RID], "left_semi")
     seconds = F.when(F.col("value").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("value").try_cast("double"))
     return current.groupBy("domain", "user_agent").agg(F.max(seconds).alias("crawl_delay"), F.count(F.lit(1)).alias("lines"))
@@ -137,47 +158,64 @@ def misspelled_keys(responses: DataFrame) -> DataFrame:
 
 
 def site_policies(responses: DataFrame) -> DataFrame:
-    """Each site's current allowed and disallowed paths per crawler (see `response_policies`)."""
-    policies = response_policies(responses, current_responses(responses))
-    return policies.select("domain", "user_agent", "fetched_at", "disallows", "allows")
+    """Each site's current allowed and disallowed paths per crawler (see `response_policies`).
+
+    Of each site a task passes on only its latest response, so older ones are never shuffled.
+    """
+    known = _rule_groups(responses.where(F.col("fetched_at").isNotNull()))
+    latest = known.groupBy("domain").agg(F.max_by(F.struct("fetched_at", "groups"), F.struct("fetched_at", *RID)).alias("latest"))
+    return _merged(latest.select("domain", "latest.*"), ["domain", "fetched_at"]).select("domain", "user_agent", "fetched_at", "disallows", "allows")
 
 
-def response_policies(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def response_policies(responses: DataFrame) -> DataFrame:
     """Each response's allowed and disallowed paths per crawler, read as the robots.txt standard says.
 
     Keys count in any case, comments go, and User-agent lines without a rule between them share the
-    rules that follow. Crawlers are named by their product token in lower case. With `chosen`
-    (domain, file_name, record_index) only those responses are read.
+    rules that follow. Crawlers are named by their product token in lower case.
+    """
+    return _merged(_without_copies(_rule_groups(responses)), [*RID, "domain", "fetched_at"])
+
+
+def _rule_groups(responses: DataFrame) -> DataFrame:
+    """Successful responses of named sites, copies included, with `groups`: crawlers and the paths they share.
+
+    The arrays are built one on the other. A filter on them would be moved down and parse the body anew for
+    every entry, so callers filter `responses` or what they aggregated.
     """
     text = F.regexp_replace(decode_body("body"), f"^{BYTE_ORDER_MARK}", "")
     lines = F.transform(F.split(text, "\r\n|\r|\n", -1), lambda line: F.substring_index(line, "#", 1))
+    keyed = F.transform(lines, lambda line: F.struct(_lower(strip_line(_key(line))).alias("key"), strip_line(_after_colon(line)).alias("value")))
+    entries = F.filter(keyed, lambda entry: F.coalesce(entry["key"].isin("user-agent", "allow", "disallow"), F.lit(False)))
+    ok = responses.where(is_ok("http_code") & F.col("domain").isNotNull())
+    parsed = ok.select(*RID, "domain", "fetched_at", F.coalesce(entries, F.array()).alias("entries"))
+
+    def opens(entry: Column, i: Column) -> Column:
+        after_agent = (i > 0) & (F.get("entries", i - 1)["key"] == "user-agent")
+        return (entry["key"] == "user-agent") & ~F.coalesce(after_agent, F.lit(False))
+
+    parsed = parsed.withColumn("starts", _places("entries", opens))
+
+    def values(group: Column, key: str, meant=lambda value: value) -> Column:
+        found = F.transform(F.filter(group, lambda entry: entry["key"] == key), lambda entry: meant(entry["value"]))
+        return F.array_distinct(F.filter(found, lambda value: value != ""))
+
+    def token(value: Column) -> Column:
+        return _lower(F.regexp_extract(value, f"^[^/{PY_WHITESPACE}]*", 0))
+
+    parts = F.transform("starts", lambda start, j: _up_to_next("entries", "starts", start, j))
+    groups = F.transform(
+        parts,
+        lambda group: F.struct(
+            values(group, "user-agent", token).alias("agents"), values(group, "disallow").alias("disallows"), values(group, "allow").alias("allows")
+        ),
+    )
+    return parsed.select(*RID, "domain", "fetched_at", groups.alias("groups"))
 
-    def meaning(line: Column) -> Column:
-        return _lower(strip_line(_key(line)))
 
-    parsed = _parsed_lines(
-        responses.where(F.col("domain").isNotNull()), lines, lambda line: meaning(line).isin("user-agent", "allow", "disallow")
-    )
-    if chosen is not None:
-        parsed = parsed.join(chosen, ["domain", *RID], "left_semi")
-    entries = parsed.select(
-        *RID, "fetched_at", "domain", "pos", meaning(F.col("line")).alias("key"), strip_line(_after_colon(F.col("line"))).alias("value")
-    )
-    is_agent = F.col("key") == "user-agent"
-    opens = is_agent & ~F.coalesce(F.lag(is_agent).over(_in_response()), F.lit(False))
-    grouped = entries.withColumn("opens", opens.cast("int")).withColumn("group", F.sum("opens").over(_in_response()))
-    token = _lower(F.regexp_extract("value", f"^[^/{PY_WHITESPACE}]*", 0))
-
-    def values(key: str) -> Column:
-        return F.collect_set(F.when((F.col("key") == key) & (F.col("value") != ""), F.col("value")))
-
-    groups = grouped.groupBy("domain", "fetched_at", *RID, "group").agg(
-        F.collect_set(F.when(is_agent & (token != ""), token)).alias("agents"),
-        values("disallow").alias("disallows"),
-        values("allow").alias("allows"),
-    )
-    named = groups.select(*RID, "domain", "fetched_at", F.explode("agents").alias("user_agent"), "disallows", "allows")
-    return named.groupBy(*RID, "domain", "fetched_at", "user_agent").agg(
+def _merged(responses: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per response, known by `columns`, and crawler, with the paths of all its groups."""
+    named = responses.select(*columns, F.inline("groups")).select(*columns, F.explode("agents").alias("user_agent"), "disallows", "allows")
+    return named.groupBy(*columns, "user_agent").agg(
         *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("disallows", "allows")]
     )
 
