@@ -80,7 +80,9 @@ def _agent_blocks(directives: Column, sticky: bool = False) -> Column:
 
     With ``sticky`` a block counts, for each rule kind, its directives at or
     after the response's first rule of that kind (User-agent lines
-    included): the span of the block from that first position on.
+    included): the span of the block from that first position on. The columns
+    ``_first_disallow`` and ``_first_allow`` hold those positions, so that no
+    block searches the whole response for them.
     """
     tokens = F.transform(
         directives,
@@ -103,17 +105,14 @@ def _agent_blocks(directives: Column, sticky: bool = False) -> Column:
             # block 0 spans the rules before any agent.
             start = F.when(j > 0, agent_index.cast("int")).otherwise(F.lit(0))
             end = start + disallows + allows - F.when(j > 0, F.lit(0)).otherwise(F.lit(1))
-            fields.append(_from_first(start, end, first_disallow).cast("bigint").alias("disallow_cnt"))
-            fields.append(_from_first(start, end, first_allow).cast("bigint").alias("allow_cnt"))
+            fields.append(_from_first(start, end, F.col("_first_disallow")).cast("bigint").alias("disallow_cnt"))
+            fields.append(_from_first(start, end, F.col("_first_allow")).cast("bigint").alias("allow_cnt"))
         else:
             fields.append(disallows.cast("bigint").alias("disallow_cnt"))
             fields.append(allows.cast("bigint").alias("allow_cnt"))
         fields.append((disallows + allows).alias("rules"))
         return F.struct(*fields)
 
-    keys = F.transform(directives, lambda d: d["key"])
-    first_disallow = F.array_position(keys, DISALLOW_KEY)
-    first_allow = F.array_position(keys, ALLOW_KEY)
     counted = F.transform(blocks, block)
     no_directive = F.size(directives) == 0
     kept = F.filter(counted, lambda b: (b["block"] > 0) | (b["rules"] > 0) | no_directive)
@@ -155,6 +154,10 @@ def rule_counts(responses: DataFrame, sticky: bool = False, also=(), marked: boo
         *columns,
         F.coalesce(_directive_array(_ok_text()), F.array()).alias("_directives"),
     )
+    if sticky:
+        keys = F.transform("_directives", lambda d: d["key"])
+        first = {f"_first_{name}": F.array_position(keys, key) for name, key in (("disallow", DISALLOW_KEY), ("allow", ALLOW_KEY))}
+        parsed = parsed.withColumns(first)
     blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"), sticky)).otherwise(error_block)
     exploded = parsed.select(*columns, F.posexplode(blocks).alias("place", "b")).select(
         *columns, "place", "b.*"
