@@ -10,6 +10,7 @@ from robocount.schemas import RESPONSES
 
 OPERATORS = {
     "site_policies": policies.site_policies,
+    "rule_changes": policy_changes.rule_changes,
 }
 
 
