@@ -11,6 +11,7 @@ from robocount.schemas import RESPONSES
 OPERATORS = {
     "site_policies": policies.site_policies,
     "rule_changes": policy_changes.rule_changes,
+    "blocked_agents": lambda responses: policies.blocked_agents(policies.site_policies(responses)),
 }
 
 
