@@ -12,6 +12,7 @@ OPERATORS = {
     "site_policies": policies.site_policies,
     "rule_changes": policy_changes.rule_changes,
     "blocked_agents": lambda responses: policies.blocked_agents(policies.site_policies(responses)),
+    "rule_values": policies.rule_values,
 }
 
 
