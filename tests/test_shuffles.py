@@ -13,6 +13,7 @@ OPERATORS = {
     "rule_changes": policy_changes.rule_changes,
     "blocked_agents": lambda responses: policies.blocked_agents(policies.site_policies(responses)),
     "rule_values": policies.rule_values,
+    "block_changes": policy_changes.block_changes,
 }
 
 
