@@ -14,6 +14,7 @@ OPERATORS = {
     "blocked_agents": lambda responses: policies.blocked_agents(policies.site_policies(responses)),
     "rule_values": policies.rule_values,
     "block_changes": policy_changes.block_changes,
+    "disallowed_paths": lambda responses: policies.disallowed_paths(policies.rule_values(responses)),
 }
 
 
