@@ -15,6 +15,7 @@ OPERATORS = {
     "rule_values": policies.rule_values,
     "block_changes": policy_changes.block_changes,
     "disallowed_paths": lambda responses: policies.disallowed_paths(policies.rule_values(responses)),
+    "crawl_delays": policies.crawl_delays,
 }
 
 
