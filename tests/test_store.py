@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from robocount.plans import history
 from robocount.schemas import RULES
 from robocount.session import scratch_dir
 from robocount.sinks import store
@@ -74,3 +75,13 @@ def test_a_stopped_compaction_changes_nothing(spark, monkeypatch):
     assert live.where("file_name = 'b'").select("version").distinct().collect() == [(1,)]  # left alone
     assert store.compact_rules(spark, path) == 0
     assert partitions.replaced_folders(spark, path).count() == 0  # b still uses each date's folder
+
+
+def test_files_to_compact_dont_grow_with_the_rows(spark, tmp_path):
+    made = {"fetch_date": "date'2024-03-01'", "file_name": "'a'", "record_index": "id"}
+    rows = spark.range(400).selectExpr(*[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RULES.fields])
+    rows.write.parquet(f"{tmp_path}/stored_rules.parquet")
+    compacted = history.compact_rules(spark, str(tmp_path), out=f"{tmp_path}/out")
+    assert sorted(row["record_index"] for row in compacted.collect()) == list(range(400))
+    files = {row["version"]: (row["files"], row["live"]) for row in partitions.all_partitions(spark, f"{tmp_path}/out").collect()}
+    assert 1 < files[1][0] <= 2 * history.SMALL_FILES and files[2] == (1, True)
