@@ -26,7 +26,8 @@ def url_permissions(urls: DataFrame, policies: DataFrame, agent: str) -> DataFra
     a null rule, and so is /robots.txt.
 
     A URL meets only the rules whose beginning it shares: its own beginnings, of the lengths that the site's rules
-    have, are joined with them.
+    have, are joined with them. Rules repeat so much that their files are far smaller than their rows, so the
+    joins are told to shuffle; by the files' size Spark would send them whole to every task.
     """
     of_site = policies.where(F.col("user_agent").isin(agent, "*")).groupBy("domain")
     applied = of_site.agg(F.max_by(F.struct("disallows", "allows"), F.col("user_agent") == agent).alias("own"))
@@ -34,9 +35,9 @@ def url_permissions(urls: DataFrame, policies: DataFrame, agent: str) -> DataFra
     rules = sides[0].unionByName(sides[1]).withColumn("head", _head())
     lengths = rules.groupBy("domain").agg(F.collect_set(F.length("head")).alias("lengths"))
     pages = urls.select("domain", "path").distinct().where("path != '/robots.txt'")
-    starts = pages.join(lengths, "domain").withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("path"))
-    met = starts.withColumn("head", F.expr("left(path, length)")).join(rules, ["domain", "head"]).where(_matches())
+    starts = pages.join(lengths.hint("merge"), "domain").withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("path"))
+    met = starts.withColumn("head", F.expr("left(path, length)")).join(rules.hint("merge"), ["domain", "head"]).where(_matches())
     first = F.min(F.struct((-F.length("rule")).alias("order"), (~F.col("allows")).alias("barred"), F.col("rule").alias("rule")))
     decided = met.groupBy("domain", "path").agg(first.alias("first"))
     allowed = ~F.coalesce(F.col("first.barred"), F.lit(False))
-    return urls.join(decided, ["domain", "path"], "left").select("domain", "path", allowed.alias("allowed"), F.col("first.rule").alias("rule"))
+    return urls.join(decided.hint("merge"), ["domain", "path"], "left").select("domain", "path", allowed.alias("allowed"), F.col("first.rule").alias("rule"))

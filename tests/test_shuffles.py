@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from robocount.operators import policies, policy_changes
+from robocount.operators.permissions import url_permissions
 from robocount.operators.robots import rule_counts
 from robocount.schemas import RESPONSES
 
@@ -34,3 +35,9 @@ def test_sticky_counts_search_a_response_once(spark):
     plan = _plan(rule_counts(spark.createDataFrame([], RESPONSES), sticky=True))
     blocks = [line for line in plan.splitlines() if "posexplode" in line]
     assert blocks and not [line for line in blocks if "array_position" in line]
+
+
+def test_permissions_broadcast_no_rules(spark):
+    policies = spark.createDataFrame([("a.test", "*", ["/a"], [])], "domain string, user_agent string, disallows array<string>, allows array<string>")
+    urls = spark.createDataFrame([("a.test", "/ab")], "domain string, path string")
+    assert "BroadcastExchange" not in _plan(url_permissions(urls, policies, "ant"))
