@@ -92,6 +92,31 @@ def count_phrases(langs: pa.Array, texts: pa.Array, size: int, frequent: np.ndar
     return pa.RecordBatch.from_arrays([of.cast(pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "count"])
 
 
+def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The languages and texts of some batches in windows of about WINDOW_BYTES of text, one row at least.
+
+    Only the texts of one window are copied, however large the batches are. Memory that the last batch needed is
+    given back before the next.
+    """
+    held, held_bytes = [], 0
+
+    def window() -> tuple[pa.Array, pa.Array]:
+        return tuple(pa.concat_arrays([part.column(c).cast(pa.large_string()) for part in held]) for c in (0, 1))
+
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        offsets = text_buffer(batch.column(1))[1]
+        for first, past in pieces(offsets, WINDOW_BYTES):
+            size = int(offsets[past] - offsets[first])
+            if held and held_bytes + size > WINDOW_BYTES:
+                yield window()
+                held, held_bytes = [], 0
+            held.append(batch.slice(first, past - first))
+            held_bytes += size
+    if held:
+        yield window()
+
+
 def counted_phrases(documents: DataFrame, size: int, least: int, shorter: DataFrame | None = None) -> DataFrame:
     """`lang`, `phrase` and `count` of all phrases of `size` words that occur `least` times in `documents`.
 
@@ -101,20 +126,8 @@ def counted_phrases(documents: DataFrame, size: int, least: int, shorter: DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = None if shared is None else shared.value
-        held, held_bytes = [], 0
-        for batch in batches:
-            held.append(batch)
-            held_bytes += batch.nbytes
-            if held_bytes >= WINDOW_BYTES:
-                yield from counted(held, frequent)
-                held, held_bytes = [], 0
-        if held:
-            yield from counted(held, frequent)
-
-    def counted(held: list[pa.RecordBatch], frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        langs, texts = (pa.concat_arrays([batch.column(c).cast(pa.large_string()) for batch in held]) for c in (0, 1))
-        for first, past in pieces(text_buffer(texts)[1], WINDOW_BYTES):
-            yield count_phrases(langs[first:past], texts[first:past], size, frequent)
+        for langs, texts in windows(batches):
+            yield count_phrases(langs, texts, size, frequent)
 
     found = documents.mapInArrow(count, "lang string, phrase string, count bigint")
     return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("phrase") == ""))

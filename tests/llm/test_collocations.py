@@ -68,3 +68,19 @@ def test_phrases_survive_a_full_bitmap():
     full = np.full(collocations.BITS // 8, 255, np.uint8)
     assert collocations.count_phrases(langs, texts, 2, full).to_pydict() == {"lang": ["en"] * 2, "phrase": ["a b", "b c"], "count": [2, 1]}
     assert collocations.count_phrases(langs, texts, 2, np.zeros_like(full)).num_rows == 0
+
+
+def test_windows_copy_little_of_a_large_batch():
+    import pyarrow as pa
+
+    def batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array(["en"] * rows), pa.array([f"{row:06d} " * 50 for row in range(rows)])], ["lang", "text"])
+
+    batches = [batch(30_000), *[batch(7)] * 3, batch(0)]
+    given, before, sizes, found = sum(b.num_rows for b in batches), pa.total_allocated_bytes(), [], []
+    for langs, texts in collocations.windows(iter(batches)):
+        assert pa.total_allocated_bytes() - before < 4 * collocations.WINDOW_BYTES
+        sizes.append(texts.nbytes)
+        found += texts.to_pylist()
+    assert found == [text for b in batches for text in b.column(1).to_pylist()] and len(found) == given
+    assert max(sizes) < 1.1 * collocations.WINDOW_BYTES and len(sizes) < 2 + given * 350 / collocations.WINDOW_BYTES
