@@ -14,10 +14,10 @@ Semantics, kept from the original job:
   agent followed directly by another gets 0, 0, and a 200 response without
   any directive gets one null-agent row with 0, 0.
 
-Two equivalent plans are provided. :func:`rule_counts` works inside each
-response row with higher-order array functions, so payloads are never
-shuffled: only the small per-agent rows are exchanged, once, on the record
-identity. :func:`rule_counts_by_window` explodes the directives and
+Two equivalent plans are provided. :func:`rule_counts` parses each body where
+it is read, in one pass (see :mod:`robocount.operators.bodies`), so payloads
+are never shuffled: only the small per-agent rows are exchanged, once, on the
+record identity. :func:`rule_counts_by_window` explodes the directives and
 attributes agents with a window, which is also what the standalone
 line-level operators expose; it gives the same rows and serves as the
 check of the first plan. Both take ``sticky=True`` to reproduce the counts
@@ -26,10 +26,12 @@ of the original code, where a rule kind once seen keeps counting.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from robocount.functions import (
     ALLOW_KEY,
@@ -47,8 +49,11 @@ from robocount.functions import (
     split_directive,
     strip_line,
 )
+from robocount.operators import bodies
 from robocount.schemas import PUBLIC_RULE_COLUMNS, RULES_COLUMNS
 
+cloudpickle.register_pickle_by_value(bodies)
+
 RID = ["file_name", "record_index"]
 RESPONSE_COLUMNS = ["file_name", "record_index", "fetched_at", "http_code", "target_uri", "domain"]
 RULE_COUNT_COLUMNS = RESPONSE_COLUMNS + ["user_agent", "disallow_cnt", "allow_cnt"]
@@ -70,58 +75,15 @@ def _directive_array(text: Column) -> Column:
     return F.filter(pairs, lambda d: d["key"].isin(*DIRECTIVE_KEYS))
 
 
-def _agent_blocks(directives: Column, sticky: bool = False) -> Column:
-    """Per-agent blocks of one response's directives, in a linear pass.
-
-    Each directive becomes a token: ``|<index>`` for a User-agent, ``D`` or
-    ``A`` for a rule. Splitting the joined tokens on ``|`` gives one block
-    per User-agent line (the first block holds rules before any agent), and
-    counting letters gives the block's rules.
+def parsed_bodies(responses: DataFrame, columns, body: Column, parse, kind, schema: str) -> DataFrame:
+    """``columns`` of the responses, and ``parsed``: what ``parse`` finds in the body, as an array of structs.
 
-    With ``sticky`` a block counts, for each rule kind, its directives at or
-    after the response's first rule of that kind (User-agent lines
-    included): the span of the block from that first position on. The columns
-    ``_first_disallow`` and ``_first_allow`` hold those positions, so that no
-    block searches the whole response for them.
+    ``kind`` and ``schema`` give the array's type in Arrow and in Spark. Filters on the result are
+    never moved before the parsing, so each body is parsed once.
     """
-    tokens = F.transform(
-        directives,
-        lambda d, i: F.when(d["key"] == USER_AGENT_KEY, F.concat(F.lit("|"), i.cast("string")))
-        .when(d["key"] == DISALLOW_KEY, F.lit("D"))
-        .otherwise(F.lit("A")),
-    )
-    blocks = F.split(F.array_join(tokens, ""), "[|]", -1)
-
-    def block(text: Column, j: Column) -> Column:
-        agent_index = F.regexp_extract(text, "^[0-9]+", 0)
-        agent = F.when(
-            j > 0, F.element_at(directives, agent_index.cast("int") + 1)["value"]
-        )
-        disallows = F.length(text) - F.length(F.replace(text, F.lit("D"), F.lit("")))
-        allows = F.length(text) - F.length(F.replace(text, F.lit("A"), F.lit("")))
-        fields = [j.alias("block"), agent.alias("user_agent")]
-        if sticky:
-            # Block j > 0 spans its User-agent line and the rules after it;
-            # block 0 spans the rules before any agent.
-            start = F.when(j > 0, agent_index.cast("int")).otherwise(F.lit(0))
-            end = start + disallows + allows - F.when(j > 0, F.lit(0)).otherwise(F.lit(1))
-            fields.append(_from_first(start, end, F.col("_first_disallow")).cast("bigint").alias("disallow_cnt"))
-            fields.append(_from_first(start, end, F.col("_first_allow")).cast("bigint").alias("allow_cnt"))
-        else:
-            fields.append(disallows.cast("bigint").alias("disallow_cnt"))
-            fields.append(allows.cast("bigint").alias("allow_cnt"))
-        fields.append((disallows + allows).alias("rules"))
-        return F.struct(*fields)
-
-    counted = F.transform(blocks, block)
-    no_directive = F.size(directives) == 0
-    kept = F.filter(counted, lambda b: (b["block"] > 0) | (b["rules"] > 0) | no_directive)
-    return F.transform(kept, lambda b: b.dropFields("rules"))
-
-
-def _from_first(start: Column, end: Column, first: Column) -> Column:
-    """Positions in ``[start, end]`` at or after 1-based ``first`` (0: none)."""
-    return F.when(first > 0, F.greatest(F.lit(0), end - F.greatest(start, first - 1) + 1)).otherwise(F.lit(0))
+    rows = responses.select(*columns, body.alias("body"))
+    types = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(f"parsed array<struct<{schema}>>")])
+    return rows.mapInArrow(partial(bodies.parse_batches, parse=parse, kind=kind), types)
 
 
 def rule_counts(responses: DataFrame, sticky: bool = False, also=(), marked: bool = False) -> DataFrame:
@@ -137,53 +99,28 @@ def rule_counts(responses: DataFrame, sticky: bool = False, also=(), marked: boo
     ``responses`` has the columns of :func:`~robocount.operators.records.typed_responses`;
     copies of a response may be present and count once. The counting runs
     inside each row; the only shuffle is on the response and agent, after the
-    body has been reduced to per-block counts.
+    body has been reduced to counts per agent.
     """
     columns = [*RESPONSE_COLUMNS, *also]
-    error_block = F.array(
-        F.struct(
-            F.lit(0).alias("block"),
-            F.lit(None).cast("string").alias("user_agent"),
-            F.lit(None).cast("bigint").alias("disallow_cnt"),
-            F.lit(None).cast("bigint").alias("allow_cnt"),
-        )
-    )
-    # The directive array is computed once per row in its own projection, so
-    # the per-block lambdas below only reference it.
-    parsed = responses.select(
-        *columns,
-        F.coalesce(_directive_array(_ok_text()), F.array()).alias("_directives"),
-    )
-    if sticky:
-        keys = F.transform("_directives", lambda d: d["key"])
-        first = {f"_first_{name}": F.array_position(keys, key) for name, key in (("disallow", DISALLOW_KEY), ("allow", ALLOW_KEY))}
-        parsed = parsed.withColumns(first)
-    blocks = F.when(is_ok("http_code"), _agent_blocks(F.col("_directives"), sticky)).otherwise(error_block)
-    exploded = parsed.select(*columns, F.posexplode(blocks).alias("place", "b")).select(
-        *columns, "place", "b.*"
-    )
-    # Copies of a response give identical block rows. Collecting the set of
-    # blocks per (response, agent) drops them in the map-side partial
-    # aggregate, so even a record copied millions of times sends only a few
+    body = F.when(is_ok("http_code"), F.coalesce("body", F.lit(b"")))
+    schema = "user_agent:string, disallow_cnt:bigint, allow_cnt:bigint"
+    parsed = parsed_bodies(responses, columns, body, bodies.counts(sticky), bodies.COUNTS_TYPE, schema)
+    exploded = parsed.select(*columns, F.posexplode("parsed").alias("place", "b")).select(*columns, "place", "b.*")
+    # Copies of a response give identical rows. The aggregate drops them in its
+    # map-side part, so even a record copied millions of times sends only a few
     # rows per map task through the one shuffle.
     per_agent = exploded.groupBy(*columns, "user_agent").agg(
-        F.collect_set(F.struct("block", "disallow_cnt", "allow_cnt")).alias("_blocks"),
-        F.min("place").alias("_place"),
+        *[F.max(c).alias(c) for c in ("disallow_cnt", "allow_cnt")], F.min("place").alias("_place")
     )
     return per_agent.select(
         *columns,
         "user_agent",
-        _sum_field("_blocks", "disallow_cnt").alias("disallow_cnt"),
-        _sum_field("_blocks", "allow_cnt").alias("allow_cnt"),
+        "disallow_cnt",
+        "allow_cnt",
         *([(F.col("_place") == 0).alias("is_first")] if marked else []),
     )
 
 
-def _sum_field(blocks: str, field: str) -> Column:
-    """Sum of one count over distinct blocks; null for a response's error block."""
-    return F.aggregate(F.col(blocks), F.lit(0).cast("bigint"), lambda total, b: total + b[field])
-
-
 # Line-level operators. Each takes the output of the one before it.
 
 
