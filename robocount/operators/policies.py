@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from robocount.functions import ALLOW_KEY, DISALLOW_KEY, USER_AGENT_KEY, decode_body, directive_value, fetch_date, is_ok, strip_line
-from robocount.functions.columns import PY_WHITESPACE
+from robocount.functions import ALLOW_KEY, DISALLOW_KEY, USER_AGENT_KEY, decode_body, fetch_date, is_ok, strip_line
+from robocount.operators import bodies
+from robocount.operators.robots import parsed_bodies
 
 RID = ["file_name", "record_index"]
 CRAWL_DELAY_KEY = "Crawl-delay"
@@ -48,43 +49,16 @@ def _stripped_lines() -> Column:
     return F.transform(F.split(decode_body("body"), "\n", -1), strip_line)
 
 
-def _places(entries: str, wanted) -> Column:
-    """Places in an array, from 0, of the entries for which `wanted` holds; it gets an entry and its place."""
-    return F.filter(F.transform(entries, lambda entry, i: F.when(wanted(entry, i), i)), lambda i: i.isNotNull())
-
-
-def _up_to_next(entries: str, starts: str, first: Column, j: Column) -> Column:
-    """The part of an array from place `first` to before the place that follows number `j` of `starts`."""
-    end = F.coalesce(F.get(starts, j + 1), F.size(entries))
-    return F.slice(entries, first + 1, end - first)
-
-
-def _without_copies(parsed: DataFrame) -> DataFrame:
-    """Parsed responses once each: the set of a response's rows drops copies before they leave their task."""
-    others = [c for c in parsed.columns if c not in RID]
-    return parsed.groupBy(*RID).agg(F.collect_set(F.struct(*others)).alias("rows")).select(*RID, F.inline("rows"))
-
-
 def rule_values(responses: DataFrame, keys=(ALLOW_KEY, DISALLOW_KEY, CRAWL_DELAY_KEY)) -> DataFrame:
     """Every line with one of `keys`, with its value and the agent it applies to.
 
     Keys count only when spelled exactly so. The value is the text after the first colon up to a `#`,
     stripped; it may be empty. `responses` are typed responses, with or without copies.
     """
-    lines = F.transform(_stripped_lines(), lambda line, i: F.struct(i.alias("pos"), _key(line).alias("key"), line.alias("line")))
-    entries = F.filter(lines, lambda entry: F.coalesce(entry["key"].isin(USER_AGENT_KEY, *keys), F.lit(False)))
     ok = responses.where(is_ok("http_code") & F.col("body").isNotNull())
-    parsed = ok.select(*RID, "fetched_at", "domain", entries.alias("entries"))
-    agents = _places("entries", lambda entry, i: entry["key"] == USER_AGENT_KEY)
-    parsed = parsed.withColumn("agents", F.concat(F.array(F.lit(-1)), agents))  # rules before any agent come after place -1
-
-    def rules(start: Column, j: Column) -> Column:
-        agent = F.when(start >= 0, directive_value(F.get("entries", start)["line"])).alias("user_agent")
-        value = lambda line: strip_line(F.substring_index(_after_colon(line), "#", 1)).alias("value")
-        return F.transform(_up_to_next("entries", "agents", start + 1, j), lambda e: F.struct(e["pos"].alias("pos"), agent, e["key"].alias("key"), value(e["line"])))
-
-    parsed = parsed.select(*RID, "fetched_at", "domain", F.flatten(F.transform("agents", rules)).alias("rules"))
-    return _without_copies(parsed).select(*RID, "fetched_at", "domain", F.inline("rules")).select(
+    schema = "pos:int, user_agent:string, key:string, value:string"
+    parsed = parsed_bodies(ok, [*RID, "fetched_at", "domain"], F.col("body"), bodies.rules(keys), bodies.RULES_TYPE, schema)
+    return parsed.dropDuplicates().select(*RID, "fetched_at", "domain", F.inline("parsed")).select(
         *RID, "pos", "fetched_at", "domain", "user_agent", "key", "value", fetch_date("fetched_at").alias("fetch_date")
     )
 
@@ -173,43 +147,15 @@ def response_policies(responses: DataFrame) -> DataFrame:
     Keys count in any case, comments go, and User-agent lines without a rule between them share the
     rules that follow. Crawlers are named by their product token in lower case.
     """
-    return _merged(_without_copies(_rule_groups(responses)), [*RID, "domain", "fetched_at"])
+    return _merged(_rule_groups(responses).dropDuplicates(), [*RID, "domain", "fetched_at"])
 
 
 def _rule_groups(responses: DataFrame) -> DataFrame:
-    """Successful responses of named sites, copies included, with `groups`: crawlers and the paths they share.
-
-    The arrays are built one on the other. A filter on them would be moved down and parse the body anew for
-    every entry, so callers filter `responses` or what they aggregated.
-    """
-    text = F.regexp_replace(decode_body("body"), f"^{BYTE_ORDER_MARK}", "")
-    lines = F.transform(F.split(text, "\r\n|\r|\n", -1), lambda line: F.substring_index(line, "#", 1))
-    keyed = F.transform(lines, lambda line: F.struct(_lower(strip_line(_key(line))).alias("key"), strip_line(_after_colon(line)).alias("value")))
-    entries = F.filter(keyed, lambda entry: F.coalesce(entry["key"].isin("user-agent", "allow", "disallow"), F.lit(False)))
+    """Successful responses of named sites, copies included, with `groups`: crawlers and the paths they share."""
     ok = responses.where(is_ok("http_code") & F.col("domain").isNotNull())
-    parsed = ok.select(*RID, "domain", "fetched_at", F.coalesce(entries, F.array()).alias("entries"))
-
-    def opens(entry: Column, i: Column) -> Column:
-        after_agent = (i > 0) & (F.get("entries", i - 1)["key"] == "user-agent")
-        return (entry["key"] == "user-agent") & ~F.coalesce(after_agent, F.lit(False))
-
-    parsed = parsed.withColumn("starts", _places("entries", opens))
-
-    def values(group: Column, key: str, meant=lambda value: value) -> Column:
-        found = F.transform(F.filter(group, lambda entry: entry["key"] == key), lambda entry: meant(entry["value"]))
-        return F.array_distinct(F.filter(found, lambda value: value != ""))
-
-    def token(value: Column) -> Column:
-        return _lower(F.regexp_extract(value, f"^[^/{PY_WHITESPACE}]*", 0))
-
-    parts = F.transform("starts", lambda start, j: _up_to_next("entries", "starts", start, j))
-    groups = F.transform(
-        parts,
-        lambda group: F.struct(
-            values(group, "user-agent", token).alias("agents"), values(group, "disallow").alias("disallows"), values(group, "allow").alias("allows")
-        ),
-    )
-    return parsed.select(*RID, "domain", "fetched_at", groups.alias("groups"))
+    schema = "agents:array<string>, disallows:array<string>, allows:array<string>"
+    parsed = parsed_bodies(ok, [*RID, "domain", "fetched_at"], F.col("body"), bodies.groups, bodies.GROUPS_TYPE, schema)
+    return parsed.withColumnRenamed("parsed", "groups")
 
 
 def _merged(responses: DataFrame, columns: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from robocount.operators import bodies
+from robocount.operators import bodies, policies
 from robocount.operators.robots import rule_counts
 from robocount.schemas import RESPONSES
 
@@ -21,7 +21,7 @@ def test_groups_share_rules_between_neighbouring_agents():
     assert list(bodies.groups(body)) == [(["a", "\xc9b"], ["/a"], []), (["c"], [], [])]
 
 
-@pytest.mark.parametrize("operator", [rule_counts])
+@pytest.mark.parametrize("operator", [rule_counts, policies.rule_values, policies.response_policies])
 def test_each_body_is_parsed_once_outside_the_query_plan(spark, operator):
     plan = operator(spark.createDataFrame([], RESPONSES))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "lambda" not in plan.partition("MapInArrow")[2]
