@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from robocount.schemas import PARTITIONS, RULES, RULES_COLUMNS, STATISTICS_COLUMNS
+from robocount.session import scratch_dir
 from robocount.sources import partitions as stored
 from robocount.sources.partitions import PARTITION_COLUMNS
 from robocount.sources.processed import names_path, processed_names
@@ -48,13 +49,17 @@ def write_partitions(rows: DataFrame, path: str, archives: DataFrame | None = No
         .parquet(location)
     )
     written = spark.read.schema(rows.schema).parquet(location)  # only the files' row counts are read
-    added = written.groupBy(*PARTITION_COLUMNS).agg(
+    files = written.groupBy(*PARTITION_COLUMNS, "_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"))
+    added = files.groupBy(*PARTITION_COLUMNS).agg(
         F.lit(version).cast("long").alias("version"),
-        F.count_distinct("_metadata.file_path").alias("files"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").alias("rows"),
         F.lit(True).alias("live"),
     )
-    _switch(spark, path, version, added, archives)
+    # Used twice below; from a file, the rows are counted once.
+    counted = scratch_dir(spark, "added")
+    added.write.parquet(counted)
+    _switch(spark, path, version, spark.read.schema(added.schema).parquet(counted), archives)
 
 
 def _switch(spark: SparkSession, path: str, version: int, added: DataFrame, archives: DataFrame | None) -> None:

@@ -85,3 +85,15 @@ def test_files_to_compact_dont_grow_with_the_rows(spark, tmp_path):
     assert sorted(row["record_index"] for row in compacted.collect()) == list(range(400))
     files = {row["version"]: (row["files"], row["live"]) for row in partitions.all_partitions(spark, f"{tmp_path}/out").collect()}
     assert 1 < files[1][0] <= 2 * history.SMALL_FILES and files[2] == (1, True)
+
+
+def test_rows_of_a_write_are_counted_once(spark, monkeypatch):
+    found = []
+    switch = store._switch
+    monkeypatch.setattr(store, "_switch", lambda *args: (found.append(args[3]), switch(*args)))
+    path = scratch_dir(spark, "test-counted")
+    rows = spark.sql("SELECT DATE '2024-03-05' AS fetch_date, 'a' AS file_name, id AS record_index FROM range(5)")
+    store.write_partitions(rows, path, rows_per_file=2)
+    (added,) = found
+    assert [(row["files"], row["rows"]) for row in added.collect()] == [(len(spark.read.parquet(f"{path}/data").inputFiles()), 5)]
+    assert not [file for file in added.inputFiles() if "/data/" in file]  # using it again reads no stored rows
