@@ -25,6 +25,17 @@ def test_windows_share_their_fingerprints():
         assert inside[0] & inside[1]
 
 
+def test_texts_are_fingerprinted_together_as_one_by_one():
+    random_ = np.random.default_rng(2)
+    texts = [random_.integers(0, 3 if n % 2 else 1 << 62, n).astype(np.uint64) for n in (0, 29, 30, 200, 0, 61, 7, 90, 0)]
+    rows = np.cumsum([0, *map(len, texts)])
+    marks, places, windows = repeated_lines.fingerprints(np.concatenate(texts), rows)
+    alone = [repeated_lines.fingerprints(text) for text in texts]
+    assert marks.tolist() == np.concatenate([one[0] for one in alone]).tolist()
+    assert places.tolist() == np.concatenate([one[1] + start for one, start in zip(alone, rows, strict=False)]).tolist()
+    assert windows.tolist() == np.concatenate([one[2] for one in alone]).tolist()
+
+
 def test_planted_passages_are_deleted(spark):
     pick = random.Random(6)
     passages = [words(pick, pick.randint(60, 200)) for _ in range(10)]
