@@ -171,6 +171,21 @@ def barred() -> Column:
     return F.arrays_overlap("disallows", F.array(*map(F.lit, WHOLE_SITE))) & (F.size("allows") == 0)
 
 
+def barring_responses(responses: DataFrame) -> DataFrame:
+    """Successful responses that bar crawlers from the whole site, with these `agents`, copies dropped.
+
+    The same crawlers as in the policies that :func:`barred` holds for, but found within each row, so that no
+    path is shuffled.
+    """
+
+    def named(wanted) -> Column:
+        return F.flatten(F.transform(F.filter("groups", wanted), lambda group: group["agents"]))
+
+    barring = named(lambda group: F.arrays_overlap(group["disallows"], F.array(*map(F.lit, WHOLE_SITE))))
+    agents = F.array_except(barring, named(lambda group: F.size(group["allows"]) > 0))
+    return _rule_groups(responses).select(*RID, agents.alias("agents")).where(F.size("agents") > 0).dropDuplicates()
+
+
 def blocked_agents(policies: DataFrame) -> DataFrame:
     """Per crawler, the sites that name it and those that bar it from the whole site."""
     counted = policies.groupBy("user_agent").agg(F.count(F.lit(1)).alias("sites"), F.count_if(barred()).alias("blocking_sites"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from robocount.functions import ALLOW_KEY, DISALLOW_KEY, is_ok
-from robocount.operators.policies import RID, barred, response_policies
+from robocount.operators.policies import RID, barring_responses, response_policies
 
 ORDER = ["fetched_at", *RID]
 
@@ -62,7 +62,7 @@ def block_changes(responses: DataFrame) -> DataFrame:
 
     A crawler that a response doesn't name isn't barred.
     """
-    blocked = response_policies(responses).where(barred()).select(*RID, F.array("user_agent").alias("entries"))
+    blocked = barring_responses(responses).withColumnRenamed("agents", "entries")
     return entry_changes(responses, blocked, ["user_agent"]).withColumnRenamed("added", "blocked")
 
 

@@ -31,6 +31,12 @@ def test_no_line_is_shuffled_alone(spark, name):
     assert keys and not [line for line in keys if "line#" in line]
 
 
+def test_block_changes_shuffle_no_paths(spark):
+    plan = _plan(policy_changes.block_changes(spark.createDataFrame([], RESPONSES)))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not [line for line in keys if "groups#" in line or "user_agent#" in line]
+
+
 def test_sticky_counts_search_a_response_once(spark):
     plan = _plan(rule_counts(spark.createDataFrame([], RESPONSES), sticky=True))
     blocks = [line for line in plan.splitlines() if "posexplode" in line]
