url_permissions: match URLs with rules in one join per site

Symptom: Deciding URLs shuffled over five times what was read, because every URL was sent once for each length that a rule of its site begins with.
Evidence: On 0.08 GB, 449 MB of shuffle written and 489 MB read; 9.5 million beginnings of URLs made up 233 MB, and matching them took 157 of the task seconds, mostly compiling LIKE patterns.
Fix: URLs meet the rules of their site in one shuffled join and only matching rules go on, dealt out by URL so that a large site can be split. Plain text tests come before LIKE. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2459 -> 990 s, shuffle 5.06 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 394 -> 487 MB; at 6 GB of input CPU 12993 -> 4346 s, shuffle 30.22 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.38 GB, longest task 82 -> 52 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1878 -> 842 s, shuffle 3.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 386 -> 487 MB.

@@ -11,11 +11,16 @@ def _head() -> Column:
     return F.regexp_replace(F.substring_index("rule", "*", 1), r"\$\z", "")
 
 
-def _matches() -> Column:
-    """Whether the whole pattern of a rule fits the path: `*` is any text and a final `$` the path's end."""
+def _inner() -> Column:
+    """What a rule's paths all contain: its text between the first `*` and the next, or a final `$`."""
+    return F.regexp_replace(F.split_part("rule", F.lit("*"), F.lit(2)), r"\$\z", "")
+
+
+def _pattern() -> Column:
+    """The LIKE pattern of a rule with a `*`, any text, or a final `$`, the path's end; null for one without."""
     literal = F.regexp_replace(F.regexp_replace("rule", r"\$\z", ""), r"([\\%_])", r"\\$1")
     pattern = F.concat(F.replace(literal, F.lit("*"), F.lit("%")), F.when(F.col("rule").endswith("$"), "").otherwise("%"))
-    return F.when(F.col("rule").rlike(r"\*|\$\z"), F.like(F.col("path"), pattern)).otherwise(F.lit(True))
+    return F.when(F.col("rule").rlike(r"\*|\$\z"), pattern)
 
 
 def url_permissions(urls: DataFrame, policies: DataFrame, agent: str) -> DataFrame:
@@ -25,19 +30,20 @@ def url_permissions(urls: DataFrame, policies: DataFrame, agent: str) -> DataFra
     matching rule decides, an allow before a disallow of equal length. A URL that no rule matches is allowed, with
     a null rule, and so is /robots.txt.
 
-    A URL meets only the rules whose beginning it shares: its own beginnings, of the lengths that the site's rules
-    have, are joined with them. Rules repeat so much that their files are far smaller than their rows, so the
-    joins are told to shuffle; by the files' size Spark would send them whole to every task.
+    URLs meet their site's rules in one join, and only rules that match go on. LIKE compiles its pattern for every
+    pair, so it runs last, on paths that have a rule's literal texts. Matches are dealt out by URL, so the URLs of
+    a large site can be split over tasks. Rules repeat so much that their files are far smaller than their rows, so
+    the joins are told to shuffle; by the files' size Spark would send them whole to every task.
     """
     of_site = policies.where(F.col("user_agent").isin(agent, "*")).groupBy("domain")
     applied = of_site.agg(F.max_by(F.struct("disallows", "allows"), F.col("user_agent") == agent).alias("own"))
-    sides = [applied.select("domain", F.explode(f"own.{side}").alias("rule"), F.lit(side == "allows").alias("allows")) for side in ("disallows", "allows")]
-    rules = sides[0].unionByName(sides[1]).withColumn("head", _head())
-    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("head")).alias("lengths"))
+    sides = applied.select("domain", F.stack(F.lit(2), F.lit(False), "own.disallows", F.lit(True), "own.allows").alias("allows", "rules"))
+    rules = sides.select("domain", "allows", F.explode("rules").alias("rule"))
+    rules = rules.select("*", _head().alias("head"), _inner().alias("inner"), _pattern().alias("pattern"))
     pages = urls.select("domain", "path").distinct().where("path != '/robots.txt'")
-    starts = pages.join(lengths.hint("merge"), "domain").withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("path"))
-    met = starts.withColumn("head", F.expr("left(path, length)")).join(rules.hint("merge"), ["domain", "head"]).where(_matches())
-    first = F.min(F.struct((-F.length("rule")).alias("order"), (~F.col("allows")).alias("barred"), F.col("rule").alias("rule")))
-    decided = met.groupBy("domain", "path").agg(first.alias("first"))
+    fits = "startswith(path, head) AND contains(path, inner) AND (pattern IS NULL OR path LIKE pattern)"
+    met = pages.join(rules.hint("merge"), "domain").where(fits)
+    order = F.struct((-F.length("rule")).alias("order"), (~F.col("allows")).alias("barred"), F.col("rule").alias("rule"))
+    decided = met.select("domain", "path", order.alias("match")).repartition("domain", "path").groupBy("domain", "path").agg(F.min("match").alias("first"))
     allowed = ~F.coalesce(F.col("first.barred"), F.lit(False))
     return urls.join(decided.hint("merge"), ["domain", "path"], "left").select("domain", "path", allowed.alias("allowed"), F.col("first.rule").alias("rule"))

@@ -77,3 +77,13 @@ def test_permissions(spark):
     policies = spark.createDataFrame(policies, "domain string, user_agent string, disallows array<string>, allows array<string>")
     found = permissions.url_permissions(spark.createDataFrame(sorted(urls), "domain string, path string"), policies, "ant").collect()
     assert {tuple(row) for row in found} == {(*url, *decided(*url)) for url in urls} and len(found) == len(urls)
+
+
+def test_permissions_of_odd_rows(spark):
+    policies = [("a.test", "*", ["/a*b*c$", None, ""], None), ("b.test", "ant", [], []), ("b.test", "*", ["/"], []), (None, "*", ["/"], [])]
+    urls = [("a.test", "/a1b2c"), ("a.test", "/a1b2c"), ("a.test", "/a1c"), ("a.test", None), ("b.test", "/x"), (None, "/x"), ("c.test", ""), ("a.test", "/robots.txt")]
+    policies = spark.createDataFrame(policies, "domain string, user_agent string, disallows array<string>, allows array<string>")
+    found = permissions.url_permissions(spark.createDataFrame(urls, "domain string, path string"), policies, "ant").collect()
+    barred = [("a.test", "/a1b2c", False, "/a*b*c$")] * 2 + [("a.test", "/a1c", False, "")]
+    free = [("a.test", None), ("b.test", "/x"), (None, "/x"), ("c.test", ""), ("a.test", "/robots.txt")]
+    assert collections.Counter(map(tuple, found)) == collections.Counter(barred + [(*url, True, None) for url in free])

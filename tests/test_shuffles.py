@@ -47,3 +47,10 @@ def test_permissions_broadcast_no_rules(spark):
     policies = spark.createDataFrame([("a.test", "*", ["/a"], [])], "domain string, user_agent string, disallows array<string>, allows array<string>")
     urls = spark.createDataFrame([("a.test", "/ab")], "domain string, path string")
     assert "BroadcastExchange" not in _plan(url_permissions(urls, policies, "ant"))
+
+
+def test_permissions_shuffle_no_beginnings_of_urls(spark):
+    policies = spark.createDataFrame([("a.test", "*", ["/a"], [])], "domain string, user_agent string, disallows array<string>, allows array<string>")
+    urls = spark.createDataFrame([("a.test", "/ab")], "domain string, path string")
+    keys = [line for line in _plan(url_permissions(urls, policies, "ant")).splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not [line for line in keys if "head#" in line]
