robots_rule_changes: keep the rules of a response together after copies are dropped

Symptom: Comparing each fetch with the one before shuffled about seven times what was read; every rule was sent up to five times.
Evidence: On 0.08 GB, 543 MB of shuffle written: copies were dropped by all columns (130 MB), so merging rules by crawler (137 MB) and grouping them by response (93 MB) each needed a shuffle of its own.
Fix: Copies of a response meet by archive and record number alone, still combined before the shuffle. Merging and grouping then happen where the rules are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 1083 s, shuffle 5.59 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 243 -> 174 MB; at 6 GB of input CPU 5410 -> 5315 s, shuffle 33.63 -> 19.96 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.94 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 377 -> 277 MB; with hot keys, at 1 GB of input CPU 1035 -> 956 s, shuffle 4.61 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 243 -> 174 MB.

@@ -146,8 +146,12 @@ def response_policies(responses: DataFrame) -> DataFrame:
 
     Keys count in any case, comments go, and User-agent lines without a rule between them share the
     rules that follow. Crawlers are named by their product token in lower case.
+
+    Copies meet by the response's identity alone, so its rules can be merged, and grouped by response later on,
+    where they are.
     """
-    return _merged(_rule_groups(responses).dropDuplicates(), [*RID, "domain", "fetched_at"])
+    said = F.collect_set(F.struct("domain", "fetched_at", "groups"))
+    return _merged(_rule_groups(responses).groupBy(*RID).agg(said.alias("said")).select(*RID, F.inline("said")), [*RID, "domain", "fetched_at"])
 
 
 def _rule_groups(responses: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 
 from robocount.operators import permissions, policy_changes
+from robocount.operators.policies import response_policies
 from robocount.schemas import RESPONSES
 
 AGENTS, PATHS = ["ant", "bee", "*"], ["/", "/*", "/a", "/b$"]
@@ -87,3 +88,13 @@ def test_permissions_of_odd_rows(spark):
     barred = [("a.test", "/a1b2c", False, "/a*b*c$")] * 2 + [("a.test", "/a1c", False, "")]
     free = [("a.test", None), ("b.test", "/x"), (None, "/x"), ("c.test", ""), ("a.test", "/robots.txt")]
     assert collections.Counter(map(tuple, found)) == collections.Counter(barred + [(*url, True, None) for url in free])
+
+
+def test_policies_of_responses_without_a_number(spark):
+    early, late = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    texts = [(1, early, "a.test", b"/a"), (1, early, "a.test", b"/a"), (None, early, "a.test", b"/b"), (None, early, "a.test", b"/c"), (None, late, "a.test", b"/d"), (None, None, "b.test", b"/e")]
+    rows = [("f", number, time, 200, "u", domain, b"User-agent: *\nDisallow: " + path) for number, time, domain, path in texts]
+    found = response_policies(spark.createDataFrame(rows, RESPONSES).repartition(3)).collect()
+    assert sorted((row["record_index"] or 0, row["domain"], str(row["fetched_at"]), *row["disallows"]) for row in found) == [
+        (0, "a.test", str(early), "/b", "/c"), (0, "a.test", str(late), "/d"), (0, "b.test", "None", "/e"), (1, "a.test", str(early), "/a"),
+    ]

@@ -54,3 +54,9 @@ def test_permissions_shuffle_no_beginnings_of_urls(spark):
     urls = spark.createDataFrame([("a.test", "/ab")], "domain string, path string")
     keys = [line for line in _plan(url_permissions(urls, policies, "ant")).splitlines() if "Exchange hashpartitioning" in line]
     assert keys and not [line for line in keys if "head#" in line]
+
+
+def test_rule_changes_shuffle_no_crawler_alone(spark):
+    plan = _plan(policy_changes.rule_changes(spark.createDataFrame([], RESPONSES)))
+    keys = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not [line for line in keys if "groups#" in line or "user_agent#" in line]
