extract_rule_values: drop copies while neighbouring rules are still one text

Symptom: Storing rule values shuffled several times what was read, first to drop copies of responses and again to lay out the files.
Evidence: On 0.01 GB, 63 MB of shuffle written and read; 30 MB of it were parsed rules, each with its own agent, key and line number, sent only to find copies.
Fix: A body is still parsed once, but successive rules of one agent stay together as a text until copies are gone, and become rows after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2140 -> 2178 s, shuffle 6.33 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 881 -> 570 MB; at 6 GB of input CPU 12966 -> 12138 s, shuffle 37.70 -> 26.20 GB, spill 16.75 -> 0.00 GB, read 7.30 -> 7.30 GB, longest task 80 -> 53 s, peak JVM execution memory of a task 1116 -> 738 MB; with hot keys, at 1 GB of input CPU 2051 -> 1568 s, shuffle 5.22 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 742 -> 570 MB.

@@ -24,6 +24,7 @@ TOGETHER = 50_000
 
 TEXT = pa.string()
 RULES_TYPE = pa.list_(pa.struct([("pos", pa.int32()), ("user_agent", TEXT), ("key", TEXT), ("value", TEXT)]))
+RUNS_TYPE = pa.list_(pa.struct([("first", pa.int32()), ("user_agent", TEXT), ("lines", TEXT)]))
 COUNTS_TYPE = pa.list_(pa.struct([("user_agent", TEXT), ("disallow_cnt", pa.int64()), ("allow_cnt", pa.int64())]))
 GROUPS_TYPE = pa.list_(pa.struct([("agents", pa.list_(TEXT)), ("disallows", pa.list_(TEXT)), ("allows", pa.list_(TEXT))]))
 
@@ -58,6 +59,28 @@ def rules(keys: list[str]) -> Callable[[bytes | None], Iterator[tuple]]:
     return parse
 
 
+def rule_runs(keys: list[str]) -> Callable[[bytes | None], Iterator[tuple]]:
+    """A parser that gives what `rules` finds as (line number, agent, text) of each run of neighbouring rules.
+
+    The rules of a run have the same agent and stand on successive lines, each as its key, a colon and its value.
+    """
+    parse = rules(keys)
+
+    def runs(body: bytes | None) -> Iterator[tuple]:
+        first, agent, lines = 0, None, []
+        for pos, named, key, value in parse(body):
+            if lines and (named != agent or pos != first + len(lines)):
+                yield first, agent, "\n".join(lines)
+                lines = []
+            if not lines:
+                first, agent = pos, named
+            lines.append(f"{key}:{value}")
+        if lines:
+            yield first, agent, "\n".join(lines)
+
+    return runs
+
+
 def counts(sticky: bool) -> Callable[[bytes | None], Iterator[tuple]]:
     """A parser that gives (agent, disallows, allows) of each agent, in the order of their first lines.
 

@@ -54,12 +54,18 @@ def rule_values(responses: DataFrame, keys=(ALLOW_KEY, DISALLOW_KEY, CRAWL_DELAY
 
     Keys count only when spelled exactly so. The value is the text after the first colon up to a `#`,
     stripped; it may be empty. `responses` are typed responses, with or without copies.
+
+    Neighbouring rules stay together as one text until copies are gone, which is far smaller than a row for each.
     """
+    columns = [*RID, "fetched_at", "domain"]
     ok = responses.where(is_ok("http_code") & F.col("body").isNotNull())
-    schema = "pos:int, user_agent:string, key:string, value:string"
-    parsed = parsed_bodies(ok, [*RID, "fetched_at", "domain"], F.col("body"), bodies.rules(keys), bodies.RULES_TYPE, schema)
-    return parsed.dropDuplicates().select(*RID, "fetched_at", "domain", F.inline("parsed")).select(
-        *RID, "pos", "fetched_at", "domain", "user_agent", "key", "value", fetch_date("fetched_at").alias("fetch_date")
+    schema = "first:int, user_agent:string, lines:string"
+    parsed = parsed_bodies(ok, columns, F.col("body"), bodies.rule_runs(keys), bodies.RUNS_TYPE, schema)
+    runs = parsed.where(F.size("parsed") > 0).dropDuplicates().select(*columns, F.inline("parsed"))
+    rules = runs.select(*columns, "first", "user_agent", F.posexplode(F.split("lines", "\n")).alias("place", "rule"))
+    return rules.select(
+        *RID, (F.col("first") + F.col("place")).alias("pos"), "fetched_at", "domain", "user_agent",
+        F.substring_index("rule", ":", 1).alias("key"), _after_colon(F.col("rule")).alias("value"), fetch_date("fetched_at").alias("fetch_date"),
     )
 
 
